@@ -1,0 +1,20 @@
+"""Reference SQL for some queries, written independently of the DataFrame code.
+
+Each ``<query>.sql`` file states what the query of that name returns, as DuckDB SQL
+over the raw feed tables registered as views under their feed names.  The test
+suite runs both and compares them.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def statements() -> dict[str, str]:
+    """Map each query name to its reference SQL text."""
+    folder = resources.files(__name__)
+    return {
+        entry.name[: -len(".sql")]: entry.read_text()
+        for entry in sorted(folder.iterdir(), key=lambda e: e.name)
+        if entry.name.endswith(".sql")
+    }

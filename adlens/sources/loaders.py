@@ -17,9 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions import norm
+from adlens.functions import column_names, norm
 from adlens.sources.schemas import ARMS, ATTRIBUTION_WINDOWS, FEEDS, MAX_LENGTH
-from adlens.functions import column_names
 
 
 class Loaded(NamedTuple):
@@ -30,11 +29,11 @@ class Loaded(NamedTuple):
 Check = tuple[str, str, Column]
 
 
-def _not_null(*cols: str) -> list[Check]:
+def not_null_checks(*cols: str) -> list[Check]:
     return [("not_null", c, F.col(c).isNull()) for c in cols]
 
 
-def _max_length(limits: dict[str, int], cols: list[str] | None = None) -> list[Check]:
+def max_length_checks(limits: dict[str, int], cols: list[str] | None = None) -> list[Check]:
     return [
         ("max_length", c, F.char_length(F.col(c)) > n)
         for c, n in limits.items()
@@ -67,7 +66,7 @@ def one_per_key(df: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
 def load_campaigns(raw: DataFrame) -> Loaded:
     """Current campaign dimension: the latest valid version of every campaign."""
     cols = column_names(FEEDS["dim_campaigns"])
-    checks = _not_null(*cols) + _max_length(MAX_LENGTH["dim_campaigns"])
+    checks = not_null_checks(*cols) + max_length_checks(MAX_LENGTH["dim_campaigns"])
     valid, bad = split_invalid(raw, checks)
     table = latest_per_key(valid, ["campaign_id"], "updated_at", cols).withColumns(
         {"channel": norm("channel"), "status": norm("status")}
@@ -82,19 +81,22 @@ def load_ad_performance(raw: DataFrame) -> Loaded:
     copies), so a date filter on the result is pushed through to the scan.
     """
     cols = column_names(FEEDS["fact_ad_performance"])
-    checks = _not_null("date", "campaign_id", "channel", "impressions", "clicks", "spend") + _max_length(
-        MAX_LENGTH["fact_ad_performance"]
-    )
-    valid, bad = split_invalid(raw, checks)
+    valid, bad = split_invalid(raw, ad_checks())
     table = one_per_key(valid, ["perf_id", "date"], cols).withColumn("channel", norm("channel"))
     return Loaded(table, bad)
 
 
+def ad_checks() -> list[Check]:
+    return not_null_checks("date", "campaign_id", "channel", "impressions", "clicks", "spend") + max_length_checks(
+        MAX_LENGTH["fact_ad_performance"]
+    )
+
+
 def order_checks() -> list[Check]:
     window_ok = F.col("attribution_window").isin(*ATTRIBUTION_WINDOWS)
     return (
-        _not_null("order_id", "order_date", "customer_id", "revenue", "is_new_customer")
-        + _max_length(MAX_LENGTH["fact_orders"])
+        not_null_checks("order_id", "order_date", "customer_id", "revenue", "is_new_customer")
+        + max_length_checks(MAX_LENGTH["fact_orders"])
         + [("allowed_values", "attribution_window", F.col("attribution_window").isNotNull() & ~window_ok)]
     )
 
@@ -119,7 +121,7 @@ def load_customers(raw: DataFrame) -> Loaded:
     normalised = raw.withColumns(
         {"acquisition_channel": norm("acquisition_channel"), "customer_segment": norm("customer_segment")}
     )
-    valid, bad = split_invalid(normalised, _max_length(MAX_LENGTH["dim_customers"]))
+    valid, bad = split_invalid(normalised, max_length_checks(MAX_LENGTH["dim_customers"]))
     rest = [c for c in cols if c != "customer_id"]
     per_key = valid.groupBy("customer_id").agg(
         F.min(F.struct(*rest)).alias("lo"), F.max(F.struct(*rest)).alias("hi")
@@ -142,7 +144,7 @@ SESSION_MEASURES = ["sessions", "product_views", "add_to_cart", "checkout_starte
 def load_sessions(raw: DataFrame) -> Loaded:
     """Session fact: distinct source rows of one day, channel and campaign are summed."""
     normalised = raw.withColumn("channel", norm("channel"))
-    valid, bad = split_invalid(normalised, _max_length(MAX_LENGTH["fact_sessions"]))
+    valid, bad = split_invalid(normalised, max_length_checks(MAX_LENGTH["fact_sessions"]))
     table = (
         valid.dropDuplicates()
         .groupBy(*SESSION_KEY)
