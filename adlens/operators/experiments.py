@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adlens.functions import conform, erfc, normal_quantile
@@ -43,6 +44,10 @@ RPV = (
 )
 AUDIT = "experiment_id string, verdict string, reasons string"
 CONTAMINATION = "experiment_id string, units bigint, crossed_units bigint, crossed_pct double"
+CUMULATIVE_LIFT = (
+    "experiment_id string, day date, day_index int, control_n bigint, control_conv bigint, "
+    "variant_n bigint, variant_conv bigint, lift_pp double, z_score double, p_value double, significant boolean"
+)
 
 
 def experiment_units(exposures: DataFrame) -> DataFrame:
@@ -93,12 +98,11 @@ def _rates(arms: DataFrame) -> DataFrame:
     )
 
 
-def conversion_ztest(arms: DataFrame, alpha: float = 0.05) -> DataFrame:
-    """Pooled two-sided z-test of conversion rates, without continuity correction."""
-    r = _rates(arms)
+def _with_pooled_z(rates: DataFrame) -> DataFrame:
+    """Add the pooled z statistic ``z`` and its two-sided p-value ``pv`` to rows holding arm counts."""
     n_c, n_v = F.col("control_n").cast("double"), F.col("variant_n").cast("double")
     pooled = F.try_divide((F.col("control_conv") + F.col("variant_conv")).cast("double"), n_c + n_v)
-    r = r.withColumn("p", pooled).withColumn(
+    r = rates.withColumn("p", pooled).withColumn(
         "se",
         F.when(
             (F.col("control_n") > 0) & (F.col("variant_n") > 0),
@@ -106,7 +110,12 @@ def conversion_ztest(arms: DataFrame, alpha: float = 0.05) -> DataFrame:
         ),
     )
     z = F.when(F.col("se") > 0, (F.col("p_v") - F.col("p_c")) / F.col("se"))
-    r = r.withColumn("z", z).withColumn("pv", erfc(F.abs(F.col("z")) / F.lit(math.sqrt(2.0))))
+    return r.withColumn("z", z).withColumn("pv", erfc(F.abs(F.col("z")) / F.lit(math.sqrt(2.0))))
+
+
+def conversion_ztest(arms: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Pooled two-sided z-test of conversion rates, without continuity correction."""
+    r = _with_pooled_z(_rates(arms))
     out = r.withColumns(
         {
             "control_cvr": F.round(F.col("p_c") * 100, 3),
@@ -121,6 +130,67 @@ def conversion_ztest(arms: DataFrame, alpha: float = 0.05) -> DataFrame:
     return conform(out, ZTEST)
 
 
+def cumulative_lift(exposures: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """The conversion test as it stood at the end of each day of every experiment.
+
+    A unit enters its arm on its first exposure day and counts as converted from the
+    first day on which one of its rows converted, so the last day of an experiment
+    holds exactly the counts and z-score of the whole-test audit.  A verdict that
+    flips between days shows how much an early stop would have changed the call.
+    Only days on which a unit entered or converted are listed.
+
+    The unit-level aggregate is the only shuffle of raw rows and is keyed by unit, so
+    a dominant experiment is spread over its units; the running sums then work on
+    one row per experiment-day.
+    """
+    arms = exposures.filter(F.col("arm").isin("control", "variant"))
+    units = arms.groupBy("experiment_id", "arm", "unit_id").agg(
+        F.min(F.to_date("exposed_at")).alias("entered"),
+        F.min(F.when(F.coalesce(F.col("converted"), F.lit(False)), F.to_date("exposed_at"))).alias("converted_on"),
+    )
+    events = units.select(
+        "experiment_id",
+        "arm",
+        F.inline(
+            F.array(
+                F.struct(F.col("entered").alias("day"), F.lit(1).alias("entries"), F.lit(0).alias("conversions")),
+                F.struct(F.col("converted_on").alias("day"), F.lit(0).alias("entries"), F.lit(1).alias("conversions")),
+            )
+        ),
+    ).filter(F.col("day").isNotNull())
+
+    def arm_sum(name: str, kind: str):
+        return F.sum(F.when(F.col("arm") == name, F.col(kind)).otherwise(0)).cast("bigint")
+
+    daily = events.groupBy("experiment_id", "day").agg(
+        arm_sum("control", "entries").alias("new_control_n"),
+        arm_sum("control", "conversions").alias("new_control_conv"),
+        arm_sum("variant", "entries").alias("new_variant_n"),
+        arm_sum("variant", "conversions").alias("new_variant_conv"),
+    )
+    so_far = Window.partitionBy("experiment_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("experiment_id")
+    running = daily.withColumns(
+        {
+            "control_n": F.sum("new_control_n").over(so_far),
+            "control_conv": F.sum("new_control_conv").over(so_far),
+            "variant_n": F.sum("new_variant_n").over(so_far),
+            "variant_conv": F.sum("new_variant_conv").over(so_far),
+            "day_index": F.datediff("day", F.min("day").over(whole)) + 1,
+        }
+    )
+    r = _with_pooled_z(_rates(running))
+    out = r.withColumns(
+        {
+            "lift_pp": F.round((F.col("p_v") - F.col("p_c")) * 100, 3),
+            "z_score": F.round("z", 3),
+            "p_value": F.round("pv", 4),
+            "significant": F.col("pv") < alpha,
+        }
+    )
+    return conform(out, CUMULATIVE_LIFT)
+
+
 def sample_ratio_check(arms: DataFrame, split: float = 0.5, alpha: float = 0.05) -> DataFrame:
     """Pearson chi-square of arm sizes against the planned split (one degree of freedom)."""
     n = (F.col("control_n") + F.col("variant_n")).cast("double")

@@ -228,6 +228,10 @@ def experiment_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return E.experiment_contamination(Warehouse(spark, folder).exposures)
 
 
+def experiment_cumulative_lift(spark: SparkSession, folder: str) -> DataFrame:
+    return E.cumulative_lift(Warehouse(spark, folder).exposures)
+
+
 # Attribution.
 
 def last_click_share(spark: SparkSession, folder: str, period="2024-10-01") -> DataFrame:

@@ -58,9 +58,14 @@ def latest_per_key(df: DataFrame, key: list[str], order: str, columns: list[str]
 
 
 def one_per_key(df: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
-    """Collapse rows the feed promises are copies when their key is equal."""
-    aggs = [F.any_value(c).alias(c) for c in columns if c not in key]
-    return df.groupBy(*key).agg(*aggs).select(*columns)
+    """Collapse rows the feed promises are copies when their key is equal.
+
+    Because such rows are whole copies, collapsing equal rows gives one row per
+    ``key``.  Grouping on every column keeps no string in an aggregation buffer, so
+    Spark combines copies with a map-side hash aggregate instead of sorting, and any
+    later filter on a column is pushed through to the scan.
+    """
+    return df.select(*columns).distinct()
 
 
 def load_campaigns(raw: DataFrame) -> Loaded:
