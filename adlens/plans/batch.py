@@ -20,6 +20,21 @@ from adlens.sources import loaders as L
 from adlens.sources.warehouse import Warehouse
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """Materialise a reduced result that several branches of one plan read.
+
+    The rows go to the session's checkpoint folder, so the raw facts behind them are
+    read once rather than once per branch, and a lost executor does not send the
+    branches back to the scan.  Only small reductions (a channel-day panel, one row
+    per experiment, the portfolio inputs) are passed through here.
+    """
+    return df.checkpoint()
+
+
+def _portfolios(spark: SparkSession, folder: str) -> DataFrame:
+    return _shared(Warehouse(spark, folder).portfolios)
+
+
 # Loading: the clean tables the loaders produce.
 
 def load_campaigns(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +184,7 @@ def first_anomaly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def isolate_channels(spark: SparkSession, folder: str) -> DataFrame:
-    panel = channel_day_metrics(spark, folder)
+    panel = _shared(channel_day_metrics(spark, folder))
     return A.isolate_channels(panel, A.first_anomaly(A.rolling_anomalies(A.daily_totals(panel))))
 
 
@@ -178,7 +193,7 @@ def metric_bands(spark: SparkSession, folder: str, metric: str = "cvr") -> DataF
 
 
 def suspect_evidence(spark: SparkSession, folder: str, hypotheses=A.DEFAULT_HYPOTHESES) -> DataFrame:
-    panel = channel_day_metrics(spark, folder)
+    panel = _shared(channel_day_metrics(spark, folder))
     anomaly = A.first_anomaly(A.rolling_anomalies(A.daily_totals(panel)))
     return A.suspect_evidence(panel, anomaly, A.hypotheses_frame(spark, hypotheses))
 
@@ -202,7 +217,7 @@ def sample_size_plan(spark: SparkSession, folder: str, effects=(0.005, 0.01)) ->
 
 
 def power_audit(spark: SparkSession, folder: str) -> DataFrame:
-    arms = experiment_arms(spark, folder)
+    arms = _shared(experiment_arms(spark, folder))
     return E.power_audit(E.conversion_ztest(arms), arms)
 
 
@@ -219,7 +234,7 @@ def experiment_checks(arms: DataFrame) -> dict[str, DataFrame]:
 
 
 def experiment_audit(spark: SparkSession, folder: str) -> DataFrame:
-    arms = experiment_arms(spark, folder)
+    arms = _shared(experiment_arms(spark, folder))
     c = experiment_checks(arms)
     return E.experiment_audit(arms, c["ztest"], c["srm"], c["power"], c["rpv"])
 
@@ -250,21 +265,21 @@ def attribution_comparison(spark: SparkSession, folder: str, period="2024-10-01"
 # Budget allocation.
 
 def allocate_budget(spark: SparkSession, folder: str) -> DataFrame:
-    return B.allocate_budget(Warehouse(spark, folder).portfolios)
+    return B.allocate_budget(_portfolios(spark, folder))
 
 
 def reallocation_summary(spark: SparkSession, folder: str) -> DataFrame:
-    p = Warehouse(spark, folder).portfolios
+    p = _portfolios(spark, folder)
     return B.reallocation_summary(B.allocate_budget(p), p)
 
 
 def marginal_roas(spark: SparkSession, folder: str, step: float = 10_000.0) -> DataFrame:
-    p = Warehouse(spark, folder).portfolios
+    p = _portfolios(spark, folder)
     return B.marginal_roas(B.allocate_budget(p), p, step)
 
 
 def response_curves(spark: SparkSession, folder: str) -> DataFrame:
-    p = Warehouse(spark, folder).portfolios
+    p = _portfolios(spark, folder)
     return B.response_curves(p, B.allocate_budget(p))
 
 
@@ -279,7 +294,7 @@ def calibrate_response(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_response_curves(spark: SparkSession, folder: str) -> DataFrame:
-    return B.fit_response_curves(daily_channel_revenue(spark, folder))
+    return B.fit_response_curves(_shared(daily_channel_revenue(spark, folder)))
 
 
 # Data-quality audits and profiles.
