@@ -85,29 +85,43 @@ def new_customer_flag_audit(orders: DataFrame, customers_raw: DataFrame) -> Data
     A first order is the customer's earliest (order_date, order_id), provided the
     customer dimension does not record an earlier first order.  Guest checkouts
     share one id and are left out.
+
+    Every customer has at most one first order, so the first-order counts come from
+    one row per customer and the flag counts from a monthly aggregate; no order is
+    joined to its customer, so a customer with a large share of the orders is
+    combined map-side instead of landing in one task.
     """
     known = orders.filter(F.col("customer_id") != "GUEST")
+    monthly = known.groupBy(month_start("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if("is_new_customer").alias("flagged_new"),
+    )
     first = known.groupBy("customer_id").agg(
-        F.min(F.struct("order_date", "order_id")).alias("first")
+        F.min(F.struct("order_date", "order_id", "is_new_customer")).alias("first")
     )
     recorded = customers_raw.dropDuplicates().groupBy("customer_id").agg(
         F.min("first_order_date").alias("recorded_first")
     )
-    j = (
-        known.select("customer_id", "order_id", "order_date", "is_new_customer")
-        .join(first, "customer_id")
-        .join(recorded, "customer_id", "left")
+    firsts = (
+        first.join(recorded, "customer_id", "left")
+        .filter(F.col("recorded_first").isNull() | (F.col("recorded_first") >= F.col("first.order_date")))
+        .groupBy(month_start("first.order_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("first_orders"),
+            F.count_if("first.is_new_customer").alias("first_flagged"),
+        )
     )
-    is_first = (
-        (F.col("first.order_id") == F.col("order_id"))
-        & (F.col("recorded_first").isNull() | (F.col("recorded_first") >= F.col("order_date")))
+    j = monthly.join(firsts, "month", "left").withColumns(
+        {
+            "first_orders": F.coalesce("first_orders", F.lit(0)),
+            "first_flagged": F.coalesce("first_flagged", F.lit(0)),
+        }
     )
-    out = j.withColumn("is_first", is_first).groupBy(month_start("order_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.count_if("is_new_customer").alias("flagged_new"),
-        F.count_if("is_first").alias("first_orders"),
-        F.count_if(F.col("is_new_customer") & ~F.col("is_first")).alias("flagged_not_first"),
-        F.count_if(F.col("is_first") & ~F.col("is_new_customer")).alias("first_not_flagged"),
+    out = j.withColumns(
+        {
+            "flagged_not_first": F.col("flagged_new") - F.col("first_flagged"),
+            "first_not_flagged": F.col("first_orders") - F.col("first_flagged"),
+        }
     )
     return conform(out, FLAG_AUDIT)
 
