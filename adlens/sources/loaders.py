@@ -15,6 +15,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adlens.functions import column_names, norm
@@ -52,9 +53,16 @@ def split_invalid(df: DataFrame, checks: list[Check]) -> tuple[DataFrame, DataFr
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: str, columns: list[str]) -> DataFrame:
-    """One row per key: every other column taken from the row with the largest ``order``."""
-    aggs = [F.max_by(c, order).alias(c) for c in columns if c not in key and c != order]
-    return df.groupBy(*key).agg(*aggs, F.max(order).alias(order)).select(*columns)
+    """One row per key: the whole row with the largest ``order``.
+
+    Rows that tie on ``order`` are copies, so whichever is kept is the same row.  A
+    key holds only a few versions, and Spark keeps the first row per key within
+    each map task before the shuffle, so no key's versions need a sort-based
+    aggregate.
+    """
+    latest = Window.partitionBy(*key).orderBy(F.col(order).desc())
+    ranked = df.select(*columns).withColumn("_version", F.row_number().over(latest))
+    return ranked.filter(F.col("_version") == 1).drop("_version")
 
 
 def one_per_key(df: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
