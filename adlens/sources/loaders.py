@@ -15,7 +15,6 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adlens.functions import column_names, norm
@@ -53,27 +52,23 @@ def split_invalid(df: DataFrame, checks: list[Check]) -> tuple[DataFrame, DataFr
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: str, columns: list[str]) -> DataFrame:
-    """One row per key: the whole row with the largest ``order``.
+    """One row per key: every other column taken from the row with the largest ``order``.
 
-    Rows that tie on ``order`` are copies, so whichever is kept is the same row.  A
-    key holds only a few versions, and Spark keeps the first row per key within
-    each map task before the shuffle, so no key's versions need a sort-based
-    aggregate.
+    One keyed aggregate per column lets Spark drop the columns a report does not
+    read before the shuffle, which matters more at scale than the sort it plans.
     """
-    latest = Window.partitionBy(*key).orderBy(F.col(order).desc())
-    ranked = df.select(*columns).withColumn("_version", F.row_number().over(latest))
-    return ranked.filter(F.col("_version") == 1).drop("_version")
+    aggs = [F.max_by(c, order).alias(c) for c in columns if c not in key and c != order]
+    return df.groupBy(*key).agg(*aggs, F.max(order).alias(order)).select(*columns)
 
 
 def one_per_key(df: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
     """Collapse rows the feed promises are copies when their key is equal.
 
-    Because such rows are whole copies, collapsing equal rows gives one row per
-    ``key``.  Grouping on every column keeps no string in an aggregation buffer, so
-    Spark combines copies with a map-side hash aggregate instead of sorting, and any
-    later filter on a column is pushed through to the scan.
+    A keyed aggregate, not a whole-row ``distinct``, so only the columns later read
+    are carried through the shuffle.
     """
-    return df.select(*columns).distinct()
+    aggs = [F.any_value(c).alias(c) for c in columns if c not in key]
+    return df.groupBy(*key).agg(*aggs).select(*columns)
 
 
 def load_campaigns(raw: DataFrame) -> Loaded:
