@@ -74,16 +74,16 @@ def signature(codes: np.ndarray, weights: np.ndarray, registers: int) -> np.ndar
     return winner
 
 
-def bands_of(text: str, table: WordTable, bands: int = BANDS, rows: int = ROWS) -> list[int]:
+def bands_of(text: str, table: WordTable, bands: int = BANDS, rows: int = ROWS) -> np.ndarray:
     """Bucket numbers of a text, one for each band; none for a text without words."""
     codes, counts = shingles(text, table)
     if not len(codes):
-        return []
+        return codes.view(np.int64)
     grid = signature(codes, 1 + np.log(counts), bands * rows).reshape(bands, rows)
     key = np.arange(bands, dtype=np.uint64)
     for column in grid.T:
         key = mix(key * _PRIME + column)
-    return key.view(np.int64).tolist()
+    return key.view(np.int64)
 
 
 def _per_text(texts: DataFrame, column: str, of) -> DataFrame:
@@ -138,7 +138,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     members = members.join(central, "key").select("bucket", "key", "central").checkpoint()
 
     wanted = members.select("key").distinct().checkpoint()
-    of_set = lambda text, table: shingles(text, table)[0].view(np.int64).tolist()
+    of_set = lambda text, table: shingles(text, table)[0].view(np.int64)
     sets = _per_text(texts.join(sent_if_small(wanted), "key", "left_semi").dropDuplicates(["key"]), "codes", of_set).checkpoint()
 
     links, roots, open_members = None, None, members
@@ -162,3 +162,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     classes = named.where("root is not null").groupBy("root").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
     found = named.join(classes, "root", "left")
     return found.select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size"))
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """The rows of ``docs`` without all but the smallest id of each class.
+
+    Rows that repeat an id are one document and stay or go together; rows without an id stay.
+    """
+    classes = near_duplicate_classes(docs, id_col, text_col, similarity)
+    extra = classes.where(F.col(id_col) != F.col("class_id")).select(F.col(id_col)).distinct().checkpoint()
+    return docs.join(sent_if_small(extra), id_col, "left_anti").select(docs.columns)

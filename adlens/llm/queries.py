@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import near_duplicates, sentencepiece_codec, token_counts, toxicity, web_archive
+from adlens.llm import contamination, cross_entropy, html_text, near_duplicates, personal_data, sentencepiece_codec, token_counts, toxicity, vector_search, web_archive
 from adlens.sources.storage import feed_path, shared_dir
 
 
@@ -72,3 +72,40 @@ def archived_pages(spark: SparkSession, folder: str, archive_path: str | None =
     path = archive_path or fresh_path(spark, "archive")
     web_archive.write_archives(table(spark, folder, "pages"), path)
     return web_archive.read_archives(spark, path)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    return vector_search.top_products(table(spark, folder, "embeddings"), F.pmod(F.col("id"), F.lit(100)) == 0)
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats benchmark passages."""
+    found = contamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        contamination.contaminated().alias("contaminated"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    found = html_text.extract_text(table(spark, folder, "pages"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    docs = table(spark, folder, "documents")
+    found = personal_data.find_spans(docs, personal_data.fit(docs))
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    base = F.filter("spans", lambda s: s["base"])
+    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How close each document is to those labelled as good, against the whole collection."""
+    docs = table(spark, folder, "documents")
+    good = table(spark, folder, "labels").where((F.col("quality") == 1) & ~held_out())
+    return cross_entropy.score(docs, cross_entropy.count_models(docs, good))

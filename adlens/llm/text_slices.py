@@ -28,7 +28,7 @@ class WordTable(dict):
     holds ``most`` words, which bounds a worker's memory; a word met again is asked again.
     """
 
-    def __init__(self, ask, most: int = 500_000):
+    def __init__(self, ask, most: int = 300_000):
         super().__init__()
         self.ask, self.most = ask, most
 

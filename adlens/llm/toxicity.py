@@ -161,6 +161,19 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     return Model(weights, math.log(share / (1 - share)), triples)
 
 
+def _scores(tool: Model, table: WordTable, texts: list[str | None]) -> list[float]:
+    out = []
+    for some in slices(texts):
+        lowered = [t.lower() for t in some]
+        words = [t.split() for t in lowered]
+        table.learn(words)
+        for text, own in zip(lowered, words):
+            evidence = sum(map(table.__getitem__, set(own)))
+            evidence += sum(tool.weigh_word(tool.restore(m)) for m in SPACED.findall(text))
+            out.append(tool.score(evidence))
+    return out
+
+
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return ``id_col`` and ``score``, from 0 to 1, of each row's whole text.
 
@@ -170,20 +183,24 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        tool = sent.value
-        table = WordTable(tool.weigh)
+        table = WordTable(sent.value.weigh)
         for batch in batches:
-            out = []
-            for texts in slices(batch.column(1).to_pylist()):
-                lowered = [t.lower() for t in texts]
-                words = [t.split() for t in lowered]
-                table.learn(words)
-                for text, own in zip(lowered, words):
-                    evidence = sum(map(table.__getitem__, set(own)))
-                    evidence += sum(map(tool.weigh_word, (tool.restore(m) for m in SPACED.findall(text))))
-                    out.append(tool.score(evidence))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.float64())], ["id", "score"])
+            found = pa.array(_scores(sent.value, table, batch.column(1).to_pylist()), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["id", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {kind}, score double")
     return found.withColumnRenamed("id", id_col)
+
+
+def reject(docs: DataFrame, model: Model, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text scores below the threshold."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text_col)
+
+    def run(batches):
+        table = WordTable(sent.value.weigh)
+        for batch in batches:
+            yield batch.filter(pa.array([s < threshold for s in _scores(sent.value, table, batch.column(at).to_pylist())], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
