@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm.tables import sent_if_small
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW, GRAM = 13, 8
 #: Benchmark fingerprints that one pass over the documents sends to every executor.
 SENT_FINGERPRINTS = 200_000
@@ -24,7 +24,7 @@ SENT_FINGERPRINTS = 200_000
 def words(text: Column) -> Column:
     """Runs of digits, letters and signs beyond ASCII, with A-Z in lower case."""
     lower = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(lower, BETWEEN_WORDS), "")
 
 
 def neighbours(values: str, step: int, join) -> Column:
@@ -50,19 +50,31 @@ def _short_grams(n: int) -> Column:
     return F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, F.lit(n))))
 
 
-def _hits(docs: DataFrame, items: DataFrame, window: int, gram: int) -> DataFrame:
-    """A row for each document with its ``n_words``, and one for each hit with its ``item`` and ``starts``.
+def _found(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """A row for each document with its ``n_words``, and one for each fingerprint that it shares with an item.
 
     ``items`` has ``mark`` (a fingerprint), ``at`` (its place in the item), ``item`` and ``item_words``.
     """
-    marks = docs.select("id", "text_key", "words", "grams", F.explode(F.concat(F.array(F.lit(None).cast("long")), "kept")).alias("mark"))
-    found = marks.join(F.broadcast(items), "mark", "left").where("mark is null or item_words is not null")
-    places = F.filter(F.sequence(F.lit(0), F.size("grams") - 1), lambda i: F.get("grams", i) == F.col("mark"))
-    around = F.sequence(F.greatest(F.col("at") - (window - gram), F.lit(0)), F.least(F.col("at"), F.size("item_words") - window))
-    same = lambda i, s: (i >= F.col("at") - s) & (F.slice("words", F.greatest(i - F.col("at") + s, F.lit(0)) + 1, F.lit(window)) == F.slice("item_words", s + 1, F.lit(window)))
-    starts = F.flatten(F.transform(places, lambda i: F.transform(F.filter(around, lambda s: same(i, s)), lambda s: i - F.col("at") + s)))
-    found = found.select("id", "text_key", F.when(F.col("mark").isNull(), F.size("words")).alias("n_words"), "item", F.when(F.col("mark").isNotNull(), starts).alias("starts"))
-    return found.where("n_words is not null or size(starts) > 0").withColumn("covered", F.array_distinct(F.flatten(F.transform("starts", lambda a: F.sequence(a, a + (window - 1))))))
+    marks = docs.select("id", "text_key", F.size("words").alias("n_words"), F.explode(F.concat(F.array(F.lit(None).cast("long")), "kept")).alias("mark"))
+    found = marks.join(F.broadcast(items), "mark", "left").where("mark is null or item is not null")
+    return found.select("id", "text_key", F.when(F.col("mark").isNull(), F.col("n_words")).alias("n_words"), F.when(F.col("item").isNotNull(), F.struct("item", "item_words", "at", "mark")).alias("hit"))
+
+
+def _extended(docs: DataFrame, hits: DataFrame, window: int, gram: int) -> DataFrame:
+    """``text_key``, ``covered`` (places of words in shared windows) and ``items`` of the texts in ``hits``."""
+
+    def starts(hit):
+        places = F.filter(F.sequence(F.lit(0), F.size("grams") - 1), lambda i: F.get("grams", i) == hit["mark"])
+        around = F.sequence(F.greatest(hit["at"] - (window - gram), F.lit(0)), F.least(hit["at"], F.size(hit["item_words"]) - window))
+        same = lambda i, s: (i >= hit["at"] - s) & (F.slice("words", F.greatest(i - hit["at"] + s, F.lit(0)) + 1, F.lit(window)) == F.slice(hit["item_words"], s + 1, F.lit(window)))
+        return F.flatten(F.transform(places, lambda i: F.transform(F.filter(around, lambda s: same(i, s)), lambda s: i - hit["at"] + s)))
+
+    hits = hits.groupBy("text_key").agg(F.collect_set("hit").alias("hits"))
+    texts = docs.join(sent_if_small(hits.select("text_key").checkpoint()), "text_key", "left_semi").dropDuplicates(["text_key"])
+    each = texts.join(hits, "text_key").select("text_key", F.transform("hits", lambda h: F.struct(h["item"].alias("item"), starts(h).alias("starts"))).alias("hits"))
+    each = each.withColumn("hits", F.filter("hits", lambda h: F.size(h["starts"]) > 0))
+    places = F.array_distinct(F.flatten(F.col("hits.starts")))
+    return each.select("text_key", F.array_distinct(F.flatten(F.transform(places, lambda a: F.sequence(a, a + (window - 1))))).alias("covered"), F.array_distinct("hits.item").alias("items"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -80,15 +92,23 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     long_marks = marks(with_fingerprints(items.where(F.size("words") >= WINDOW))).checkpoint()
     passes = max(1, -(-long_marks.count() // SENT_FINGERPRINTS))
     block = F.pmod(F.xxhash64("item"), F.lit(passes))
-    parts = [_hits(with_fingerprints(docs), long_marks.where(block == i), WINDOW, GRAM) for i in range(passes)]
+    plans = [(with_fingerprints(docs), long_marks.where(block == i), WINDOW, GRAM) for i in range(passes)]
     short = [r.n for r in items.where(F.size("words").between(1, WINDOW - 1)).select(F.size("words").alias("n")).distinct().collect()]
     for n in sorted(short):
-        grams = lambda some: some.withColumn("grams", _short_grams(n)).withColumn("kept", F.array_distinct("grams"))
-        parts.append(_hits(grams(docs), marks(grams(items.where(F.size("words") == n))), n, n))
-    found = reduce(DataFrame.union, parts).groupBy("id", "text_key").agg(
-        F.max("n_words").alias("n_words"), F.array_distinct(F.flatten(F.collect_set("covered"))).alias("covered"), F.array_sort(F.collect_set("item")).alias("items")
+        grams = lambda some, n=n: some.withColumn("grams", _short_grams(n)).withColumn("kept", F.array_distinct("grams"))
+        plans.append((grams(docs), marks(grams(items.where(F.size("words") == n))), n, n))
+
+    sizes, extended = [], []
+    for texts, there, window, gram in plans:
+        found = _found(texts, there).checkpoint()
+        sizes.append(found.where("n_words is not null").select("id", "text_key", "n_words"))
+        extended.append(_extended(texts, found.where("hit is not null"), window, gram))
+    hits = reduce(DataFrame.union, extended).groupBy("text_key").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
     )
-    return found.select(F.col("id").alias(id_col), "text_key", F.col("n_words").cast("long").alias("n_words"), F.size("covered").cast("long").alias("n_hit"), "items")
+    found = sizes[0].distinct().join(hits, "text_key", "left")
+    none = F.array().cast("array<string>")
+    return found.select(F.col("id").alias(id_col), "text_key", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", none).alias("items"))
 
 
 def contaminated() -> Column:
