@@ -50,6 +50,12 @@ def is_card(text: str) -> bool:
     return 13 <= len(digits) <= 19 and luhn(digits)
 
 
+def is_plausible(kind: str, text: str) -> bool:
+    """Whether a text has what every value of its kind has, however it is written."""
+    digits = len(digits_of(text))
+    return {"email": "@" in text, "ip": 4 <= digits <= 12, "card": is_card(text), "phone": FAR_DIGITS <= digits <= 15}[kind]
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Well-formed personal data by kind and place, without overlaps within a kind."""
     found, done, at = [], 0, text.find("@")
@@ -137,7 +143,7 @@ class Field:
             else:
                 added.append((kind, start, end))
                 last = kind
-        return base, [s for s in added if s[0] != "card" or is_card(text[s[1] : s[2]])]
+        return base, [s for s in added if is_plausible(s[0], text[s[1] : s[2]])]
 
     def _unary(self, word: str) -> np.ndarray:
         return self.shapes.get(shape(word), self.shapes[""])

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlens.llm.contamination import neighbours
 from adlens.llm.text_slices import WordTable, slices
 
 #: What a sign may stand for inside a word.
@@ -135,13 +136,14 @@ def _counts(batches):
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic", sample: int = SAMPLE) -> Model:
     """Learn from up to ``sample`` labelled documents, chosen by a hash of their id.
 
-    Near copies tend to share their smallest word hash, and count once for each such hash, so that a copied text doesn't
-    make its chance words look toxic.  Rows without a label are left out.
+    Near copies tend to share the smallest hash of their word pairs, and count once for each such hash, so
+    that a copied text doesn't make its chance words look toxic.  Rows without a label are left out.
     """
     chosen = labels.where(F.col(toxic_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(toxic_col).cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(sample)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")  # at most ``sample`` rows of two numbers
-    family = F.array_min(F.transform(F.split(F.lower("text"), "\\s+"), lambda w: F.xxhash64(w)))
+    texts = texts.withColumn("words", F.split(F.lower("text"), "\\s+"))
+    family = F.coalesce(F.array_min(neighbours("words", 1, lambda a, b: F.xxhash64(a, b))), F.xxhash64("text"))
     texts = texts.withColumn("family", family).dropDuplicates(["family", "toxic"])
     counts = texts.select("text", "toxic").mapInArrow(_counts, "feature string, toxic bigint, clean bigint")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count("*").alias("parts"))
