@@ -116,8 +116,8 @@ def trailing_revenue_scores(daily: DataFrame, window: int = 7) -> DataFrame:
     framed = daily.withColumns(
         {
             "frame_rows": F.count(F.lit(1)).over(w),
-            "trailing_mean": F.round(F.avg("revenue").over(w), 2).cast("decimal(38,2)"),
-            "trailing_sd": F.round(F.stddev_samp("revenue").over(w), 2).cast("decimal(38,2)"),
+            "trailing_mean": F.round(F.avg("revenue").over(w), 2).cast("decimal(20,2)"),
+            "trailing_sd": F.round(F.stddev_samp("revenue").over(w), 2).cast("decimal(20,2)"),
         }
     ).filter(F.col("frame_rows") > 0)
     gap = F.col("revenue") - F.col("trailing_mean")

@@ -8,6 +8,7 @@ lazy DataFrame.  Parameters default to the shop's standard report months.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.operators import anomalies as A
 from adlens.operators import approximate as X
@@ -16,7 +17,9 @@ from adlens.operators import audits as Q
 from adlens.operators import budget as B
 from adlens.operators import experiments as E
 from adlens.operators import reporting as R
+from adlens.plans.tables import publish_loaded
 from adlens.sources import loaders as L
+from adlens.sources.storage import default_warehouse, read_table
 from adlens.sources.warehouse import Warehouse
 
 
@@ -35,38 +38,53 @@ def _portfolios(spark: SparkSession, folder: str) -> DataFrame:
     return _shared(Warehouse(spark, folder).portfolios)
 
 
-# Loading: the clean tables the loaders produce.
+# Loading: each writes its clean table and the rows it refused.
 
-def load_campaigns(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).campaigns
+def _publish(spark: SparkSession, name: str, loaded: L.Loaded, partition_by: str | None, key: str, warehouse: str | None) -> DataFrame:
+    """Write a loaded table and its quarantine (``<name>_quarantine``), and return the table as written."""
+    schema = loaded.table.schema
+    path = publish_loaded(loaded, warehouse or default_warehouse(spark, f"load_{name}"), name, partition_by, key)
+    return read_table(spark, path, schema).filter(F.col(key).isNotNull()).select(schema.names)
 
 
-def load_ad_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).ads
+def load_campaigns(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return _publish(spark, "campaigns", L.load_campaigns(w.raw("dim_campaigns")), None, "campaign_id", warehouse)
+
 
+def load_ad_performance(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return _publish(spark, "ad_performance", L.load_ad_performance(w.raw("fact_ad_performance")), "date", "perf_id", warehouse)
 
-def load_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).orders
+
+def load_orders(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return _publish(spark, "orders", L.load_orders(w.raw("fact_orders")), "order_date", "order_id", warehouse)
 
 
-def load_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).customers
+def load_customers(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return _publish(spark, "customers", L.load_customers(w.raw("dim_customers")), None, "customer_id", warehouse)
 
 
-def load_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).sessions
+def load_sessions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return _publish(spark, "sessions", L.load_sessions(w.raw("fact_sessions")), "session_date", "campaign_id", warehouse)
 
 
-def load_exposures(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).exposures
+def load_exposures(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return _publish(spark, "exposures", L.load_exposures(w.raw("exposures")), None, "exposure_id", warehouse)
 
 
-def load_geo_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).holdout
+def load_geo_holdout(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return _publish(spark, "geo_holdout", L.load_geo_holdout(w.raw("geo_holdout")), None, "test_id", warehouse)
 
 
-def load_portfolios(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).portfolios
+def load_portfolios(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return _publish(spark, "portfolios", L.load_portfolios(w.raw("portfolio_channels"), w.raw("portfolio_budgets")), None, "portfolio_id", warehouse)
 
 
 def quarantine(spark: SparkSession, folder: str, feed: str) -> DataFrame:

@@ -21,7 +21,7 @@ from adlens.operators import attribution as T
 from adlens.operators import budget as B
 from adlens.operators import experiments as E
 from adlens.operators import reporting as R
-from adlens.plans.tables import merge_orders, publish, publish_loaded, read_orders
+from adlens.plans.tables import merge_orders, publish, publish_loaded, read_live, read_orders, with_markers
 from adlens.sources import loaders as L
 from adlens.sources.schemas import FEEDS
 from adlens.sources.storage import default_warehouse, read_table, table_exists
@@ -33,7 +33,7 @@ def _folder(spark: SparkSession, warehouse: str | None, job: str) -> str:
 
 
 def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    return conform(read_table(spark, path), ddl)
+    return conform(read_table(spark, path, ddl), ddl)
 
 
 def load_facts(spark: SparkSession, feeds: str, out: str) -> tuple[DataFrame, DataFrame]:
@@ -41,7 +41,7 @@ def load_facts(spark: SparkSession, feeds: str, out: str) -> tuple[DataFrame, Da
     w = Warehouse(spark, feeds)
     ads = publish_loaded(L.load_ad_performance(w.raw("fact_ad_performance")), out, "ad_performance", "date", "perf_id")
     orders = publish_loaded(L.load_orders(w.raw("fact_orders")), out, "orders", "order_date", "order_id")
-    return _read(spark, ads, FEEDS["fact_ad_performance"]), read_orders(spark, orders)
+    return read_live(spark, ads, FEEDS["fact_ad_performance"], "perf_id"), read_orders(spark, orders)
 
 
 def load_campaign_table(spark: SparkSession, feeds: str, out: str) -> DataFrame:
@@ -113,8 +113,10 @@ def daily_revenue_monitor(
         orders = orders.join(days.withColumnRenamed("date", "order_date"), "order_date", "left_semi")
         ads = ads.join(days, "date", "left_semi")
     fresh = A.daily_channel_revenue(orders, ads).checkpoint()
+    if changed_since is None and table_exists(spark, daily_path):
+        fresh = with_markers(fresh, read_table(spark, daily_path, A.DAILY_REVENUE).select("date").distinct().checkpoint(), "date")
     publish(fresh, daily_path, "date", "channel")
-    daily = _read(spark, daily_path, A.DAILY_REVENUE)
+    daily = read_live(spark, daily_path, A.DAILY_REVENUE, "orders")
     alerts_path = os.path.join(out, "revenue_alerts")
     publish(A.revenue_alerts(A.trailing_revenue_scores(daily)), alerts_path)
     return _read(spark, alerts_path, A.ALERTS).orderBy(F.asc_nulls_last("z_score"), "date", "channel")
@@ -125,7 +127,7 @@ def anomaly_drilldown(spark: SparkSession, feeds: str, warehouse: str | None = N
     out = _folder(spark, warehouse, "anomaly_drilldown")
     w = Warehouse(spark, feeds)
     ads_path = publish_loaded(L.load_ad_performance(w.raw("fact_ad_performance")), out, "ad_performance", "date", "perf_id")
-    ads = _read(spark, ads_path, FEEDS["fact_ad_performance"])
+    ads = read_live(spark, ads_path, FEEDS["fact_ad_performance"], "perf_id")
     publish(A.channel_day_metrics(ads), os.path.join(out, "channel_day_panel"), "date", "channel")
     panel = _read(spark, os.path.join(out, "channel_day_panel"), A.PANEL)
     publish(A.rolling_anomalies(A.daily_totals(panel)), os.path.join(out, "scored_daily_totals"))
@@ -147,7 +149,7 @@ def experiment_audit_report(spark: SparkSession, feeds: str, warehouse: str | No
     out = _folder(spark, warehouse, "experiment_audit_report")
     w = Warehouse(spark, feeds)
     path = publish_loaded(L.load_exposures(w.raw("exposures")), out, "exposures", "experiment_id", "exposure_id")
-    exposures = _read(spark, path, FEEDS["exposures"])
+    exposures = read_live(spark, path, FEEDS["exposures"], "exposure_id")
     publish(E.experiment_arms(exposures), os.path.join(out, "experiment_arms"))
     arms = _read(spark, os.path.join(out, "experiment_arms"), E.ARMS)
     z = E.conversion_ztest(arms)

@@ -42,16 +42,34 @@ def publish(df: DataFrame, path: str, partition_by: str | None = None, key: str
         write_table(df, path)
 
 
+def with_markers(df: DataFrame, partitions: DataFrame, partition_col: str) -> DataFrame:
+    """Add a row that holds nothing but its partition for each of ``partitions``.
+
+    A partitioned write replaces only partitions that get rows.  The marker makes sure that a
+    partition whose rows all moved away is replaced too; ``read_live`` leaves markers out.
+    """
+    return df.unionByName(partitions.select(partition_col).distinct(), allowMissingColumns=True)
+
+
+def read_live(spark: SparkSession, path: str, ddl: str, key: str) -> DataFrame:
+    """A published table's rows; ``key`` is null in markers alone."""
+    return conform(read_table(spark, path, ddl).filter(F.col(key).isNotNull()), ddl)
+
+
 def publish_loaded(loaded: Loaded, folder: str, name: str, partition_by: str | None, key: str) -> str:
     """Write a loader's table and quarantine under ``folder``; return the table path."""
     table_path = os.path.join(folder, name)
-    publish(loaded.table, table_path, partition_by, key)
+    table = loaded.table
+    spark = table.sparkSession
+    if partition_by and table_exists(spark, table_path):
+        table = with_markers(table, read_table(spark, table_path, table.schema).select(partition_by).distinct().checkpoint(), partition_by)
+    publish(table, table_path, partition_by, key)
     write_table(loaded.quarantine, os.path.join(folder, f"{name}_quarantine"))
     return table_path
 
 
 def read_orders(spark: SparkSession, path: str) -> DataFrame:
-    return conform(read_table(spark, path), ORDERS)
+    return read_live(spark, path, ORDERS, "order_id")
 
 
 def merge_orders(spark: SparkSession, table_path: str, batch_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -77,5 +95,5 @@ def merge_orders(spark: SparkSession, table_path: str, batch_raw: DataFrame) ->
     dates = merged.select("order_date").unionByName(touched.select("order_date")).distinct().checkpoint()
     untouched = existing.join(dates, "order_date", "left_semi").join(ids, "order_id", "left_anti")
     new_partitions = conform(untouched.unionByName(merged), ORDERS).checkpoint()
-    publish(new_partitions, table_path, "order_date", "order_id")
+    publish(with_markers(new_partitions, dates, "order_date"), table_path, "order_date", "order_id")
     return bad, dates

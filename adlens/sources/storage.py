@@ -56,8 +56,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.save(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame:
+    """Read a table; with its declared columns, partition values such as ``007`` keep their type."""
+    return (spark.read.schema(ddl) if ddl else spark.read).parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

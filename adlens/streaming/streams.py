@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from adlens.functions import as_count_decimal, conform, dec_ratio, norm
 from adlens.operators import anomalies as A
 from adlens.operators import experiments as E
-from adlens.plans.tables import merge_orders, publish, read_orders
+from adlens.plans.tables import merge_orders, publish, read_live, read_orders, with_markers
 from adlens.sources import loaders as L
 from adlens.sources.schemas import ARMS, FEEDS
 from adlens.sources.storage import default_warehouse, read_table, table_exists, write_table
@@ -38,11 +38,11 @@ UNITS = (
 
 
 def read_landing(spark: SparkSession, feed: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the files of one feed from a landing folder (``<feed>*.parquet``)."""
-    reader = spark.readStream.schema(FEEDS[feed]).option("pathGlobFilter", f"{feed}*.parquet")
+    """Stream one feed from a landing folder: ``<feed>*.parquet``, each a file or a folder of part files."""
+    reader = spark.readStream.schema(FEEDS[feed])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, f"{feed}*.parquet"))
 
 
 def run(stream: DataFrame, handler, checkpoint: str, mode: str = "append", continuous: bool = False):
@@ -67,7 +67,7 @@ def upsert_partitions(
     if not table_exists(spark, path):
         publish(changes, path, partition_col)
         return
-    existing = conform(read_table(spark, path), ddl)
+    existing = conform(read_table(spark, path, ddl), ddl)
     parts = changes.select(partition_col).distinct()
     kept = existing.join(parts, partition_col, "left_semi").join(changes.select(*key), key, "left_anti")
     publish(kept.unionByName(changes).checkpoint(), path, partition_col)
@@ -107,7 +107,12 @@ def _refresh_days(spark: SparkSession, orders_table: str, dates: DataFrame, dail
     daily = orders.groupBy(F.col("order_date").alias("date"), F.col("attributed_channel").alias("channel")).agg(
         F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
-    publish(conform(daily, DAILY_ORDERS), daily_table, "date", "channel")
+    emptied = dates.select(F.col("order_date").alias("date"))
+    publish(with_markers(conform(daily, DAILY_ORDERS), emptied, "date"), daily_table, "date", "channel")
+
+
+def _read_daily(spark: SparkSession, daily_table: str) -> DataFrame:
+    return read_live(spark, daily_table, DAILY_ORDERS, "orders")
 
 
 def stream_daily_channel_revenue(
@@ -128,7 +133,7 @@ def stream_daily_channel_revenue(
         _refresh_days(spark, orders_table, dates, daily_table)
 
     run(read_landing(spark, "fact_orders", landing, files_per_batch), handle, checkpoint)
-    return conform(read_table(spark, daily_table), DAILY_ORDERS)
+    return _read_daily(spark, daily_table)
 
 
 def stream_revenue_alerts(
@@ -148,12 +153,12 @@ def stream_revenue_alerts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         _, dates = merge_orders(spark, orders_table, _timely(batch, lateness_days))
         _refresh_days(spark, orders_table, dates, daily_table)
-        daily = conform(read_table(spark, daily_table), DAILY_ORDERS)
+        daily = _read_daily(spark, daily_table)
         alerts = A.revenue_alerts(A.trailing_revenue_scores(daily)).checkpoint()
         publish(alerts, alerts_table)
 
     run(read_landing(spark, "fact_orders", landing, files_per_batch), handle, checkpoint)
-    return conform(read_table(spark, alerts_table), A.ALERTS)
+    return conform(read_table(spark, alerts_table, A.ALERTS), A.ALERTS)
 
 
 def stream_experiment_arms(
@@ -177,11 +182,11 @@ def stream_experiment_arms(
     def handle(changed: DataFrame, batch_id: int) -> None:
         upsert_partitions(spark, units_table, changed, ["experiment_id", "arm", "unit_id"], "experiment_id", UNITS)
         touched = changed.select("experiment_id").distinct()
-        current = conform(read_table(spark, units_table), UNITS).join(touched, "experiment_id", "left_semi")
+        current = conform(read_table(spark, units_table, UNITS), UNITS).join(touched, "experiment_id", "left_semi")
         upsert_partitions(spark, arms_table, E.arms_from_units(current), ["experiment_id"], "experiment_id", E.ARMS)
 
     run(units, handle, checkpoint, mode="update")
-    return conform(read_table(spark, arms_table), E.ARMS)
+    return conform(read_table(spark, arms_table, E.ARMS), E.ARMS)
 
 
 PANEL_SUMS = (
@@ -221,4 +226,4 @@ def stream_channel_day_metrics(
         upsert_partitions(spark, panel_table, panel, ["date", "channel"], "date", A.PANEL)
 
     run(sums, handle, checkpoint, mode="update")
-    return conform(read_table(spark, panel_table), A.PANEL)
+    return conform(read_table(spark, panel_table, A.PANEL), A.PANEL)
