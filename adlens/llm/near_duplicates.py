@@ -28,6 +28,8 @@ from adlens.llm.text_slices import WordTable
 WORD = re.compile(r"\w+")
 WORDS, SIMILARITY = 5, 0.8
 BANDS, ROWS = 20, 5
+#: Pairs with the same centre that one task compares.
+PART_PAIRS = 1_000
 _PRIME, _STEP = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -113,12 +115,18 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Those pairs of keys (``a``, ``b``) whose shingle sets reach the similarity."""
-    left = sets.select(F.col("key").alias("a"), F.col("codes").alias("of_a"))
-    right = sets.select(F.col("key").alias("b"), F.col("codes").alias("of_b"))
+    """Those pairs of keys (``a``, ``b``) whose shingle sets reach the similarity.
+
+    Many pairs may share one ``a``: they are dealt over parts of ``PART_PAIRS``, each with a copy of its set.
+    """
+    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PART_PAIRS).alias("parts"))
+    dealt = pairs.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), "b")
+    copies = parts.select("a", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
+    left = sets.join(sent_if_small(copies.checkpoint()), sets.key == F.col("a")).select("a", "part", F.col("codes").alias("of_a"))
+    right = sets.join(sent_if_small(dealt.checkpoint()), sets.key == F.col("b")).select("a", "part", "b", F.col("codes").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     fit = F.least(F.size("of_a"), F.size("of_b")) >= similarity * F.greatest(F.size("of_a"), F.size("of_b"))
-    return pairs.join(left, "a").join(right, "b").where(fit & (shared >= similarity * (F.size("of_a") + F.size("of_b") - shared))).select("a", "b")
+    return left.join(right, ["a", "part"]).where(fit & (shared >= similarity * (F.size("of_a") + F.size("of_b") - shared))).select("a", "b")
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -141,19 +149,17 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     of_set = lambda text, table: shingles(text, table)[0].view(np.int64)
     sets = _per_text(texts.join(sent_if_small(wanted), "key", "left_semi").dropDuplicates(["key"]), "codes", of_set).checkpoint()
 
-    links, roots, open_members = None, None, members
+    links, open_members = None, members
     while True:
         centre = open_members.groupBy("bucket").agg(F.max(F.struct("central", "key")).alias("centre"), F.count("*").alias("n")).where("n > 1")
-        pairs = open_members.join(centre, "bucket").select(F.col("centre.key").alias("a"), F.col("key").alias("b")).where("a != b").distinct()
-        found = similar(pairs, sets, similarity).checkpoint()
+        compared = open_members.join(centre, "bucket").select("bucket", F.col("centre.key").alias("a"), F.col("key").alias("b"), "central").where("a != b").checkpoint()
+        found = similar(compared.select("a", "b").distinct(), sets, similarity).checkpoint()
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
-        roots = components(links)
-        # what the centre's class doesn't hold yet stays open
-        root = lambda key, name: roots.select(F.col("key").alias(key), F.col("root").alias(name))
-        left = open_members.join(centre.select("bucket", F.col("centre.key").alias("c")), "bucket").join(root("key", "own"), "key", "left").join(root("c", "its"), "c", "left")
-        open_members = left.where((F.col("key") != F.col("c")) & ~F.coalesce(F.col("own") == F.col("its"), F.lit(False))).select("bucket", "key", "central").checkpoint()
+        # what a bucket's centre isn't linked to stays open
+        open_members = compared.join(sent_if_small(found), ["a", "b"], "left_anti").select("bucket", F.col("b").alias("key"), "central")
+    roots = None if links is None else components(links)
 
     keyed = rows.select("id", "key")
     if roots is not None:
