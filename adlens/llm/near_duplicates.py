@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.tables import sent_if_small
-from adlens.llm.text_slices import WordTable
+from adlens.llm.text_slices import WordTable, strings
 
 WORD = re.compile(r"\w+")
 WORDS, SIMILARITY = 5, 0.8
@@ -93,9 +93,9 @@ def _per_text(texts: DataFrame, column: str, of) -> DataFrame:
 
     def run(batches):
         table = word_table()
-        for batch in batches:
-            found = [of(t or "", table) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["key", column])
+        for some in (b.slice(at, 1_000) for b in batches for at in range(0, len(b), 1_000)):  # the arrays are as large as the texts
+            found = [of(t or "", table) for t in strings(some.column(1))]
+            yield pa.RecordBatch.from_arrays([some.column(0), pa.array(found, pa.list_(pa.int64()))], ["key", column])
 
     return texts.select("key", "text").mapInArrow(run, f"key binary, {column} array<bigint>")
 

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlens.llm.text_slices import strings
+
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("none", *KINDS)
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -173,7 +175,7 @@ class Field:
 def _counts(batches):
     for batch in batches:
         found = Counter()
-        for text in batch.column(0).to_pylist():
+        for text in strings(batch.column(0)):
             own = tokens(text or "")
             if own:
                 base = pattern_spans(text)
@@ -220,7 +222,7 @@ def find_spans(docs: DataFrame, field: Field, id_col: str = "doc_id", text_col:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())]))
         for batch in batches:
             out = []
-            for text in batch.column(1).to_pylist():
+            for text in strings(batch.column(1)):
                 base, added = field.spans(text or "")
                 rows = [(order[k], s, e, known) for spans, known in ((base, True), (added, False)) for k, s, e in spans]
                 out.append([{"kind": KINDS[k], "start": s, "end": e, "base": known} for k, s, e, known in sorted(rows)])
@@ -246,7 +248,7 @@ def redact(docs: DataFrame, field: Field, text_col: str = "text") -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            texts = [t and redact_text(t, [s for some in field.spans(t) for s in some]) for t in batch.column(at).to_pylist()]
+            texts = [t and redact_text(t, [s for some in field.spans(t) for s in some]) for t in strings(batch.column(at))]
             columns = batch.columns
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names)

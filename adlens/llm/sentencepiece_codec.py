@@ -23,7 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.text_slices import WordTable, slices
+from adlens.llm.text_slices import WordTable, slices, strings
 
 MARKER = "▁"
 CHUNK = re.compile(r" +[^ ]*")
@@ -94,7 +94,7 @@ def encode_and_decode(docs: DataFrame, model_file: str, id_col: str = "doc_id",
         tool = codec(name)
         for batch in batches:
             packed, decoded = [], []
-            for texts in slices(batch.column(1).to_pylist()):
+            for texts in slices(strings(batch.column(1))):
                 packed += (ids := tool.encode(texts))
                 decoded += map(tool.decode, ids)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary()), pa.array(decoded, pa.string())], ["id", "ids", "decoded"])

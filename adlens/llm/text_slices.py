@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 
 #: Characters handled together; bounds what a task holds split into words.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 500_000
+
+
+def strings(column: pa.Array, rows: int = 256) -> Iterator[str | None]:
+    """The values of an Arrow column, of which only some rows at a time are Python strings."""
+    for at in range(0, len(column), rows):
+        yield from column.slice(at, rows).to_pylist()
+    pa.default_memory_pool().release_unused()  # a reused worker would keep it for good
 
 
-def slices(texts: list[str | None], most: int = SLICE_CHARS) -> Iterator[list[str]]:
+def slices(texts: Iterable[str | None], most: int = SLICE_CHARS) -> Iterator[list[str]]:
     """Consecutive runs of texts of about ``most`` characters, null as the empty text."""
     run, chars = [], 0
     for text in texts:
@@ -28,7 +37,7 @@ class WordTable(dict):
     holds ``most`` words, which bounds a worker's memory; a word met again is asked again.
     """
 
-    def __init__(self, ask, most: int = 300_000):
+    def __init__(self, ask, most: int = 150_000):
         super().__init__()
         self.ask, self.most = ask, most
 

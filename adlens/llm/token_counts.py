@@ -18,7 +18,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.text_slices import WordTable, slices
+from adlens.llm.text_slices import WordTable, slices, strings
 from adlens.sources.storage import table_exists
 
 CACHE = "digest binary, n_tokens bigint"
@@ -68,7 +68,7 @@ def encode_misses(texts: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            counts = [n for some in slices(batch.column(1).to_pylist()) for n in counter(name).count(some)]
+            counts = [n for some in slices(strings(batch.column(1))) for n in counter(name).count(some)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
 
     return texts.select("digest", "text").mapInArrow(run, CACHE)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.contamination import neighbours
-from adlens.llm.text_slices import WordTable, slices
+from adlens.llm.text_slices import WordTable, slices, strings
 
 #: What a sign may stand for inside a word.
 READINGS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e"}
@@ -163,7 +164,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     return Model(weights, math.log(share / (1 - share)), triples)
 
 
-def _scores(tool: Model, table: WordTable, texts: list[str | None]) -> list[float]:
+def _scores(tool: Model, table: WordTable, texts: Iterable[str | None]) -> list[float]:
     out = []
     for some in slices(texts):
         lowered = [t.lower() for t in some]
@@ -187,7 +188,7 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     def run(batches):
         table = WordTable(sent.value.weigh)
         for batch in batches:
-            found = pa.array(_scores(sent.value, table, batch.column(1).to_pylist()), pa.float64())
+            found = pa.array(_scores(sent.value, table, strings(batch.column(1))), pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column(0), found], ["id", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -203,6 +204,6 @@ def reject(docs: DataFrame, model: Model, threshold: float = 0.7, text_col: str
     def run(batches):
         table = WordTable(sent.value.weigh)
         for batch in batches:
-            yield batch.filter(pa.array([s < threshold for s in _scores(sent.value, table, batch.column(at).to_pylist())], pa.bool_()))
+            yield batch.filter(pa.array([s < threshold for s in _scores(sent.value, table, strings(batch.column(at)))], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
