@@ -198,11 +198,14 @@ PANEL_SUMS = (
 def stream_channel_day_metrics(
     spark: SparkSession, landing: str, warehouse: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The channel-day delivery panel maintained from the delivery stream, late rows included."""
+    """The channel-day delivery panel maintained from the delivery stream, late rows included.
+
+    Rows that break a rule are written to ``ad_performance_quarantine`` under their batch id.
+    """
     out, checkpoint = _paths(spark, warehouse, "stream_channel_day_metrics")
     panel_table = os.path.join(out, "channel_day_panel")
     raw = read_landing(spark, "fact_ad_performance", landing, files_per_batch)
-    valid, _ = L.split_invalid(raw, L.ad_checks())
+    valid, invalid = L.split_invalid(raw, L.ad_checks())
     sums = (
         valid.dropDuplicates(["perf_id"])
         .withColumn("channel", norm("channel"))
@@ -225,5 +228,9 @@ def stream_channel_day_metrics(
         )
         upsert_partitions(spark, panel_table, panel, ["date", "channel"], "date", A.PANEL)
 
+    def keep_invalid(bad: DataFrame, batch_id: int) -> None:
+        write_table(bad.withColumn("batch_id", F.lit(batch_id)), os.path.join(out, "ad_performance_quarantine"), ["batch_id"])
+
+    run(invalid, keep_invalid, checkpoint + "_quarantine")
     run(sums, handle, checkpoint, mode="update")
     return conform(read_table(spark, panel_table, A.PANEL), A.PANEL)

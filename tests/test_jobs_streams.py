@@ -106,6 +106,8 @@ def test_stream_experiment_arms_and_panel_match_batch(spark, data_dir, scratch):
     same_rows(arms, E.experiment_arms(w.exposures))
     panel = streams.stream_channel_day_metrics(spark, landing, os.path.join(scratch, "b"), files_per_batch=1)
     same_rows(panel, A.channel_day_metrics(w.ads))
+    bad = spark.read.parquet(os.path.join(scratch, "b", "ad_performance_quarantine")).select("perf_id").distinct()
+    same_rows(bad, L.split_invalid(w.raw("fact_ad_performance"), L.ad_checks())[1].select("perf_id").distinct())
 
 
 def test_jobs_rerun_replaces_rows(spark, data_dir, scratch):
