@@ -108,4 +108,4 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How close each document is to those labelled as good, against the whole collection."""
     docs = table(spark, folder, "documents")
     good = table(spark, folder, "labels").where((F.col("quality") == 1) & ~held_out())
-    return cross_entropy.score(docs, cross_entropy.count_models(docs, good))
+    return cross_entropy.score(docs, good)
