@@ -24,6 +24,12 @@ def test_main_text_without_what_surrounds_it(spark):
     assert found[4].startswith("T\nOne two\n<3")
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "</head>"])
+def test_a_head_may_lack_its_end_tag(start):
+    head = f"<html><head><meta charset=utf-8><title>{PROSE}</title><style>p {{}}</style><script>'{PROSE}'</script>"
+    assert html_text.main_text(f"{head}{start}<p>{PROSE}</p>") == PROSE
+
+
 @pytest.mark.parametrize("segment", [7, 65536])
 def test_archives_return_what_was_written(spark, segment):
     start = "\r\n\r\nWARC/1.1\r\n"
