@@ -47,7 +47,8 @@ class Counter:
     @staticmethod
     def words(text: str) -> list[str]:
         if "Σ" not in text:  # the one letter whose lower case depends on its neighbours in Python alone
-            text = text.lower()
+            # the library looks for its special strings, such as <|endoftext|>, before it lowers case
+            text = " ".join(w if "<|" in w else w.lower() for w in text.split(" ")) if "<|" in text else text.lower()
         return STOP_AFTER_LETTER.sub(r"\1 \2", text).split(" ")
 
     def count(self, texts: list[str]) -> list[int]:
