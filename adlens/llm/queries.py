@@ -12,7 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import contamination, cross_entropy, html_text, near_duplicates, personal_data, sentencepiece_codec, token_counts, toxicity, vector_search, web_archive
+from adlens.llm import (
+    contamination, cross_entropy, html_text, language, near_duplicates, periodic_runs, personal_data, phrases, sentencepiece_codec, token_counts, toxicity, vector_search, web_archive,
+)
 from adlens.sources.storage import feed_path, shared_dir
 
 
@@ -109,3 +111,28 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     good = table(spark, folder, "labels").where((F.col("quality") == 1) & ~held_out())
     return cross_entropy.score(docs, good)
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """The strongest periodic run of each document, and digests of all its runs and of the text without their repeats."""
+    found = periodic_runs.periodic_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = F.col("strongest")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best["start"].alias("start"), best["length"].alias("length"), best["period"].alias("period"),
+        F.floor(1000 * best["length"] / best["period"]).alias("exponent_milli"),
+        F.sha2(F.encode(F.concat_ws("", lines), "utf-8"), 256).alias("runs_sha256"), F.sha2(F.encode("collapsed", "utf-8"), 256).alias("collapsed_sha256"),
+    )
+
+
+def common_phrases(spark: SparkSession, folder: str, most: int = 2000) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return phrases.top_phrases(table(spark, folder, "documents"), most)
+
+
+def document_languages(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones."""
+    docs = table(spark, folder, "documents")
+    quarter = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    model = language.fit(docs.where(~quarter), model_file or tokenizer_path("piece_bpe_32k.model"))
+    return language.identify(docs, model).select("doc_id", quarter.alias("held_out"), F.col("language").alias("lang_pred"), "score")

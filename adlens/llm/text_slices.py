@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Characters handled together; bounds what a task holds split into words.
 SLICE_CHARS = 500_000
@@ -30,6 +32,19 @@ def slices(texts: Iterable[str | None], most: int = SLICE_CHARS) -> Iterator[lis
         yield run
 
 
+def parts_of(batch: pa.RecordBatch, text_column: int, most: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch with about ``most`` bytes of text each.
+
+    Yielding a result for each part bounds what a task holds when its results are as large as the texts.
+    """
+    sizes = pc.fill_null(pc.binary_length(batch.column(text_column)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // most
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    for start, end in zip(cuts, cuts[1:]):
+        if start < end:
+            yield batch.slice(start, end - start)
+
+
 class WordTable(dict):
     """What a function says of each distinct word, asked once for many new words.
 
