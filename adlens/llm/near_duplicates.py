@@ -5,11 +5,11 @@ is its weight; each arrival falls on a random register, and a register keeps the
 came first.  A shingle stops as soon as its next arrival is later than all registers, so most
 stop after one.  Two documents agree in a register with their probability Jaccard similarity.
 
-Documents that agree in a whole band of registers are candidates.  Pairs within a bucket are
-not listed.  Its most central text, the one that shares most buckets, is compared with the
-others by their exact shingle sets, and texts that it doesn't reach choose a centre of
-their own in further rounds, until a round links nothing new.  A link is only ever
-made between texts whose Jaccard similarity reaches the threshold.
+Documents that agree in a whole band of registers share a bucket and are candidates.  Every pair of a bucket is
+either compared by its exact shingle sets or already joined by links between other texts, which makes large
+groups of near copies cheap without losing a link.  Buckets are dealt over parts of limited size.  What
+different parts of a large bucket hold is compared once links within the parts have shown which
+texts are together: those outside the bucket's largest class meet all the others, part by part.
 """
 
 from __future__ import annotations
@@ -22,14 +22,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.tables import sent_if_small
+from adlens.llm.tables import sent_if_small, written
 from adlens.llm.text_slices import WordTable, strings
 
 WORD = re.compile(r"\w+")
 WORDS, SIMILARITY = 5, 0.8
 BANDS, ROWS = 20, 5
-#: Pairs with the same centre that one task compares.
-PART_PAIRS = 1_000
+#: Texts of one bucket that are compared at a time.
+PART = 1_000
 _PRIME, _STEP = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -102,34 +102,93 @@ def _per_text(texts: DataFrame, column: str, of) -> DataFrame:
 
 def components(links: DataFrame) -> DataFrame:
     """``key`` and ``root``, the smallest key that links lead to, of every key in ``links`` (``a``, ``b``)."""
-    both = links.select("a", "b").union(links.select("b", "a")).distinct()
-    roots = both.groupBy(F.col("a").alias("key")).agg(F.min("b").alias("root")).select("key", F.least("key", "root").alias("root")).checkpoint()
+    both = written(links.select("a", "b").union(links.select("b", "a")).distinct())
+    roots = written(both.groupBy(F.col("a").alias("key")).agg(F.min("b").alias("root")).select("key", F.least("key", "root").alias("root")))
     while True:
         seen = both.join(roots, both.b == roots.key).groupBy("a").agg(F.min("root").alias("seen"))
         lower = roots.join(seen, roots.key == seen.a).select("key", F.least("root", "seen").alias("root"), (F.col("seen") < F.col("root")).alias("moved"))
         above = lower.select(F.col("key").alias("root"), F.col("root").alias("top"))
-        now = lower.join(above, "root").select("key", F.col("top").alias("root"), "moved").checkpoint()  # each also jumps to the root of its root
+        now = written(lower.join(above, "root").select("key", F.col("top").alias("root"), "moved"))  # each also jumps to the root of its root
         roots = now.select("key", "root")
         if now.where("moved").isEmpty():
             return roots
 
 
-def similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Those pairs of keys (``a``, ``b``) whose shingle sets reach the similarity.
+def links_within(codes: np.ndarray, sizes: np.ndarray, classes: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links that join texts of different classes, so that every pair is then compared or in one class.
 
-    Many pairs may share one ``a``: they are dealt over parts of ``PART_PAIRS``, each with a copy of its set.
+    ``codes`` holds the shingles of all texts one after the other, ``sizes`` their numbers.  A text that is compared
+    meets all others at once.  The rest need no comparison as soon as they are all in one class.
     """
-    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PART_PAIRS).alias("parts"))
-    dealt = pairs.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), "b")
-    copies = parts.select("a", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
-    left = sets.join(sent_if_small(copies.checkpoint()), sets.key == F.col("a")).select("a", "part", F.col("codes").alias("of_a"))
-    right = sets.join(sent_if_small(dealt.checkpoint()), sets.key == F.col("b")).select("a", "part", "b", F.col("codes").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    fit = F.least(F.size("of_a"), F.size("of_b")) >= similarity * F.greatest(F.size("of_a"), F.size("of_b"))
-    return left.join(right, ["a", "part"]).where(fit & (shared >= similarity * (F.size("of_a") + F.size("of_b") - shared))).select("a", "b")
-
+    shingle = np.unique(codes, return_inverse=True)[1]
+    first = np.cumsum(sizes) - sizes
+    classes, found = np.unique(classes, return_inverse=True)[1], []
+    left, chosen = np.arange(len(sizes)), np.zeros(shingle.max(initial=0) + 1, bool)
+    while len(left) > 1:
+        n = np.bincount(classes[left])
+        if n.max() == len(left):
+            break
+        at = int(left[n[classes[left]].argmin()])  # of the smallest class, so that large ones need few comparisons
+        own = shingle[first[at] : first[at] + sizes[at]]
+        chosen[own] = True
+        shared = np.add.reduceat(chosen[shingle], first, dtype=np.int64)
+        chosen[own] = False
+        for other in np.flatnonzero((shared >= similarity * (sizes + sizes[at] - shared)) & (classes != classes[at])).tolist():
+            if classes[other] != classes[at]:
+                found.append((at, other))
+                classes[classes == classes[other]] = classes[at]
+        left = left[left != at]
+    return found
+
+
+def links_in_groups(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) within each group of ``groups`` (``group``, ``key``, ``root``: the class so far); groups are of limited size."""
 
-def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    def run(batches):
+        rest = None
+        for batch in batches:
+            if rest is not None:
+                batch = pa.Table.from_batches([rest, batch]).combine_chunks().to_batches()[0]
+            group = batch.column(0).to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist()]
+            rest = batch.slice(cuts[-1])  # the next batch may go on with it
+            yield linked(batch, cuts)
+        if rest is not None:
+            yield linked(rest, [0, len(rest)])
+
+    def linked(batch, cuts):
+        pairs = []
+        for start, end in zip(cuts, cuts[1:]):
+            codes = batch.column(3).slice(start, end - start)
+            sizes = np.diff(codes.offsets.to_numpy())
+            classes = np.array(batch.column(2).slice(start, end - start).to_pylist(), object)
+            pairs += [(start + a, start + b) for a, b in links_within(codes.flatten().to_numpy(), sizes, classes, similarity)]
+        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+        return pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(a)), batch.column(1).take(pa.array(b))], ["a", "b"])
+
+    rows = groups.join(sets, "key").select("group", "key", "root", "codes")
+    return rows.repartition("group").sortWithinPartitions("group").mapInArrow(run, "a binary, b binary")
+
+
+def across_parts(large: DataFrame, roots: DataFrame, part: int) -> DataFrame:
+    """Groups in which the texts of large buckets meet those of other parts.
+
+    ``large`` has ``bucket``, ``key`` and ``n``, the bucket's texts.  Those outside its largest class, in parts, meet
+    all of its texts, in parts.
+    """
+    named = large.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    classes = named.groupBy("bucket", "root").agg(F.count("*").alias("size"))
+    main = classes.groupBy("bucket").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.max("size").alias("most"))
+    rows = named.join(main, "bucket")
+    few, many = F.ceil((F.col("n") - F.col("most")) / part), F.ceil(F.col("n") / part)
+    each = lambda parts: F.when(parts > 0, F.sequence(F.lit(0).cast("bigint"), parts - 1)).otherwise(F.array().cast("array<bigint>"))
+    own = lambda parts: F.pmod(F.xxhash64("key"), F.greatest(parts, F.lit(1)))
+    as_one_of_all = F.transform(each(few), lambda i: F.struct(i.alias("i"), own(many).alias("j")))
+    as_outsider = F.transform(each(F.when(F.col("root") != F.col("main"), many).otherwise(0)), lambda j: F.struct(own(few).alias("i"), j.alias("j")))
+    return rows.select("bucket", "key", "root", F.inline(F.concat(as_one_of_all, as_outsider))).select(F.xxhash64("bucket", "i", "j").alias("group"), "key", "root")
+
+
+def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY, part: int = PART) -> DataFrame:
     """Return ``id_col``, ``class_id`` and ``class_size``, one row for each row of ``docs``.
 
     Rows are in one class if links of at least ``similarity`` (Jaccard, of five-word shingles) join
@@ -139,27 +198,21 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("key", F.when(F.length("text") > 0, F.unhex(F.md5("text"))))
     texts = rows.where("key is not null")
     banded = _per_text(texts, "bands", bands_of).groupBy("key").agg(F.first("bands").alias("bands"))
-    buckets = banded.select("key", F.explode("bands").alias("bucket")).checkpoint()
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = buckets.join(shared, "bucket")
-    central = members.groupBy("key").agg(F.sum("n").alias("central"))
-    members = members.join(central, "key").select("bucket", "key", "central").checkpoint()
+    buckets = written(banded.select("key", F.explode("bands").alias("bucket")))
+    held = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("x"), F.bit_xor(F.hash("key")).alias("y")).where("n > 1")
+    telling = held.groupBy("n", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket", "n")  # of buckets with the same texts, one is enough
+    members = written(buckets.join(telling, "bucket"))
 
-    wanted = members.select("key").distinct().checkpoint()
+    wanted = written(members.select("key").distinct())
     of_set = lambda text, table: shingles(text, table)[0].view(np.int64)
-    sets = _per_text(texts.join(sent_if_small(wanted), "key", "left_semi").dropDuplicates(["key"]), "codes", of_set).checkpoint()
+    sets = written(_per_text(texts.join(sent_if_small(wanted), "key", "left_semi").dropDuplicates(["key"]), "codes", of_set))
 
-    links, open_members = None, members
-    while True:
-        centre = open_members.groupBy("bucket").agg(F.max(F.struct("central", "key")).alias("centre"), F.count("*").alias("n")).where("n > 1")
-        compared = open_members.join(centre, "bucket").select("bucket", F.col("centre.key").alias("a"), F.col("key").alias("b"), "central").where("a != b").checkpoint()
-        found = similar(compared.select("a", "b").distinct(), sets, similarity).checkpoint()
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        # what a bucket's centre isn't linked to stays open
-        open_members = compared.join(sent_if_small(found), ["a", "b"], "left_anti").select("bucket", F.col("b").alias("key"), "central")
-    roots = None if links is None else components(links)
+    groups = members.select(F.xxhash64("bucket", F.pmod(F.xxhash64("key"), F.ceil(F.col("n") / part))).alias("group"), "key", F.col("key").alias("root"))
+    links = written(links_in_groups(groups, sets, similarity))
+    large = members.where(F.col("n") > part)
+    if not large.isEmpty():
+        links = links.union(written(links_in_groups(across_parts(large, components(links), part), sets, similarity)))
+    roots = None if links.isEmpty() else components(links)
 
     keyed = rows.select("id", "key")
     if roots is not None:
@@ -176,5 +229,5 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows that repeat an id are one document and stay or go together; rows without an id stay.
     """
     classes = near_duplicate_classes(docs, id_col, text_col, similarity)
-    extra = classes.where(F.col(id_col) != F.col("class_id")).select(F.col(id_col)).distinct().checkpoint()
+    extra = written(classes.where(F.col(id_col) != F.col("class_id")).select(F.col(id_col)).distinct())
     return docs.join(sent_if_small(extra), id_col, "left_anti").select(docs.columns)

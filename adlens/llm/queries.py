@@ -7,7 +7,6 @@ folder.  Tokenizer files lie in the folder that ``TOKENIZER_DIR`` names, unless
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,8 @@ from pyspark.sql import functions as F
 from adlens.llm import (
     contamination, cross_entropy, html_text, language, near_duplicates, periodic_runs, personal_data, phrases, sentencepiece_codec, token_counts, toxicity, vector_search, web_archive,
 )
-from adlens.sources.storage import feed_path, shared_dir
+from adlens.llm.tables import fresh_path
+from adlens.sources.storage import feed_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,11 +26,6 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's files, which all executors reach."""
-    return os.path.join(shared_dir(spark), "llm", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def held_out(id_col: str = "doc_id"):
     """A third of all ids, whose labels no model learns from."""
     return F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(3)) == 1
