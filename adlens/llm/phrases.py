@@ -1,9 +1,12 @@
 """Word combinations that keep together, mined from a whole collection with a sample as guide.
 
-Toivonen's method: a sample proposes the frequent phrases.  One pass over all texts then counts, exactly,
+Toivonen's method: a sample proposes the frequent phrases.  A pass over all texts then counts
 each proposed phrase and the negative border: every phrase whose two shorter parts were proposed,
 though it was not itself.  If a phrase of the border turns out frequent, longer ones that hold it may have
-been missed, and a further pass counts all that the counts known by then leave possible.
+been missed, so the next pass also counts all that the counts known by then leave possible.
+
+The first pass knows phrases by a hash, as most of what it counts is rare.  The next one counts what may be frequent
+by its text, and its counts are the result.
 
 Proposed phrases are sent to the tasks as bits of a table of limited size.  A bit set by another
 phrase only makes a pass count more, never less, so the size changes the cost and not the result.
@@ -30,7 +33,7 @@ SAMPLED, LOWERED = 8, 0.8
 #: Most bits of the table of known phrases, and bits for each phrase; powers of two.
 MOST_BITS, BITS_EACH = 2**27, 32
 #: Bytes of text that a task handles together, and copies of a word's count that joins are dealt over.
-SLICE_BYTES, COPIES = 4_000_000, 16
+SLICE_BYTES, COPIES = 2_000_000, 16
 NO_LANGUAGE = "und"
 BREAKS, SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
 _PRIME = np.uint64(0x100000001B3)
@@ -57,13 +60,13 @@ class Words:
         self.row = np.searchsorted(np.cumsum([len(r) + 1 for r in rows]), starts, "right")
         letters = data[inside]
         first = np.cumsum(self.lengths) - self.lengths
-        place = np.arange(len(letters)) - np.repeat(first, self.lengths)
+        place = np.arange(len(letters), dtype=np.int32) - np.repeat(first.astype(np.int32), self.lengths)
         powers = np.multiply.accumulate(np.full(self.lengths.max(initial=0) + 1, _PRIME))
         self.codes = mix(np.add.reduceat(_BYTES[letters] * powers[place], first)) if len(first) else np.zeros(0, np.uint64)
         # the words once more, each with one space after it, so that a phrase is one stretch of bytes
         self.first = first + np.arange(len(first))
         self.bytes = np.full(len(letters) + len(first), ord(" "), np.uint8)
-        self.bytes[np.arange(len(letters)) + np.repeat(np.arange(len(first)), self.lengths)] = letters
+        self.bytes[np.arange(len(letters), dtype=np.int32) + np.repeat(np.arange(len(first), dtype=np.int32), self.lengths)] = letters
 
     def phrases(self, at: np.ndarray, size: int) -> pa.Array:
         """The phrases of ``size`` words that begin at the given words."""
@@ -90,18 +93,17 @@ def border(codes: list[np.ndarray], sampled: np.ndarray) -> list[np.ndarray]:
     return [np.ones(len(codes[0]), bool), *(p[:-1] & p[1:] for p in parts)]
 
 
-def beyond(codes: list[np.ndarray], sampled: np.ndarray, frequent: np.ndarray) -> list[np.ndarray]:
-    """Which phrases the first pass left out though they may be frequent.
+def possible(codes: list[np.ndarray], sampled: np.ndarray, frequent: np.ndarray) -> list[np.ndarray]:
+    """Which phrases may be frequent once the first pass has counted its own, by size.
 
-    A part that was counted has to be in the table of frequent phrases; one that wasn't may be frequent if its
-    own parts may.  Nothing frequent is left after a pass over these.
+    What was counted has to be in the table of frequent phrases.  What wasn't may be frequent if both of its shorter parts
+    may.  Nothing frequent is left out.
     """
-    wanted, possible = [], None
+    found = []
     for own, counted in zip(codes, border(codes, sampled)):
-        maybe = np.zeros(len(own), bool) if possible is None else possible[:-1] & possible[1:]
-        wanted.append(~counted & maybe)
-        possible = np.where(counted, has(frequent, own), maybe)
-    return wanted
+        parts = found[-1][:-1] & found[-1][1:] if found else counted
+        found.append(np.where(counted, has(frequent, own), parts))
+    return found
 
 
 def phrase_codes(words: Words, languages: pa.Array, longest: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -132,21 +134,22 @@ def _bits(codes: DataFrame) -> np.ndarray:
     return table
 
 
-def _sampled(docs: DataFrame, longest: int, least: int) -> DataFrame:
-    """``code`` of each phrase with at least ``least`` occurrences in ``docs``."""
+def _often(docs: DataFrame, longest: int, least: int, wanted=None) -> DataFrame:
+    """``code`` of each phrase with at least ``least`` occurrences in ``docs``, of those that ``wanted`` picks."""
 
     def run(batches):
         for batch in batches:
             for part in parts_of(batch, 0, SLICE_BYTES):
                 codes, whole = phrase_codes(Words(part.column(0)), part.column(1), longest)
-                found, n = np.unique(np.concatenate([c[w] for c, w in zip(codes, whole)]), return_counts=True)
+                chosen = [c[w & x] for c, w, x in zip(codes, whole, wanted(codes))] if wanted else [c[w] for c, w in zip(codes, whole)]
+                found, n = np.unique(np.concatenate(chosen), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["code", "n"])
 
     return docs.select("text", "lang").mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("code")
 
 
 def _counted(docs: DataFrame, longest: int, least: int, wanted) -> DataFrame:
-    """``lang``, ``phrase``, ``code`` and ``n`` of the phrases that ``wanted`` picks and that occur often enough.
+    """``lang``, ``phrase`` and ``n`` of the phrases that ``wanted`` picks and that occur often enough.
 
     The empty phrase counts all words of its language.
     """
@@ -160,16 +163,15 @@ def _counted(docs: DataFrame, longest: int, least: int, wanted) -> DataFrame:
                 codes, whole = phrase_codes(words, languages, longest)
                 for size, (own, fits, chosen) in enumerate(zip(codes, whole, wanted(codes)), 1):
                     places = np.flatnonzero(fits & chosen)
-                    code, at, n = np.unique(own[places], return_index=True, return_counts=True)
+                    _, at, n = np.unique(own[places], return_index=True, return_counts=True)
                     at = places[at]
-                    columns = [languages.take(pa.array(words.row[at])), words.phrases(at, size), pa.array(code.view(np.int64)), pa.array(n)]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "code", "n"])
+                    yield pa.RecordBatch.from_arrays([languages.take(pa.array(words.row[at])), words.phrases(at, size), pa.array(n)], ["lang", "phrase", "n"])
                 totals = pa.table({"lang": languages.take(pa.array(words.row))}).group_by("lang").aggregate([([], "count_all")])
-                none = pa.array([""] * len(totals)), pa.array([0] * len(totals), pa.int64())
-                yield pa.RecordBatch.from_arrays([totals["lang"].combine_chunks(), *none, totals["count_all"].combine_chunks()], ["lang", "phrase", "code", "n"])
+                none = pa.array([""] * len(totals))
+                yield pa.RecordBatch.from_arrays([totals["lang"].combine_chunks(), none, totals["count_all"].combine_chunks()], ["lang", "phrase", "n"])
 
-    counts = docs.select("text", "lang").mapInArrow(run, "lang string, phrase string, code bigint, n bigint")
-    return counts.groupBy("lang", "phrase").agg(F.min("code").alias("code"), F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
+    counts = docs.select("text", "lang").mapInArrow(run, "lang string, phrase string, n bigint")
+    return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
 def size_of(phrase: str) -> Column:
@@ -185,15 +187,9 @@ def frequent_phrases(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE)).alias("lang"))
     send = docs.sparkSession.sparkContext.broadcast
-    in_sample = _sampled(texts.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLED)) == 0), longest, max(2, int(LOWERED * least / SAMPLED))).checkpoint()
-    sampled = send(_bits(in_sample))
-    found = _counted(texts, longest, least, lambda codes: border(codes, sampled.value)).checkpoint()
-    known = found.where("phrase != ''")
-    if not known.where(size_of("phrase") < longest).join(in_sample, "code", "left_anti").isEmpty():
-        frequent = send(_bits(known.select("code")))
-        more = _counted(texts, longest, least, lambda codes: beyond(codes, sampled.value, frequent.value)).where("phrase != ''")
-        found = found.union(more).checkpoint()
-    return found.select("lang", "phrase", "n")
+    sampled = send(_bits(_often(texts.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLED)) == 0), longest, max(2, int(LOWERED * least / SAMPLED))).checkpoint()))
+    frequent = send(_bits(_often(texts, longest, least, lambda codes: border(codes, sampled.value)).checkpoint()))
+    return _counted(texts, longest, least, lambda codes: possible(codes, sampled.value, frequent.value)).checkpoint()
 
 
 def top_phrases(docs: DataFrame, most: int = 2000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", covered: int = 80) -> DataFrame:
