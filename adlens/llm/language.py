@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -37,43 +38,70 @@ class Pieces:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
         text = {i: model.id_to_piece(i) for i in ids if not (model.is_control(i) or model.is_unknown(i))}
-        self.numbers = {t.lower().encode(): i for i, t in text.items() if not model.is_byte(i)}
+        self.numbers = {t.lower().encode(): i for i, t in text.items() if not model.is_byte(i) and WORD.fullmatch(t.removeprefix(MARKER) or "a")}
         self.numbers |= {bytes([b]): i for i, t in text.items() if model.is_byte(i) and (b := int(t[3:5], 16)) >= 128}
         self.count = len(ids)
-        self.begun = {t[:n] for t in self.numbers for n in range(1, len(t))}
+
+    @cached_property
+    def tree(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All beginnings of pieces as a tree: a column for each byte, the node that each column leads to, and the piece that ends at a node.
+
+        Node 0 is no beginning, node 1 the empty one; a node that no piece ends at has -1.
+        """
+        used = sorted({b for piece in self.numbers for b in piece})
+        column = np.zeros(256, np.int64)
+        column[used] = np.arange(1, len(used) + 1)
+        begun = {b"": 1}
+        for piece in self.numbers:
+            for n in range(1, len(piece) + 1):
+                begun.setdefault(piece[:n], len(begun) + 1)
+        after = np.zeros((len(begun) + 1, len(used) + 1), np.int32)
+        ends = np.full(len(begun) + 1, -1, np.int32)
+        for text, node in begun.items():
+            ends[node] = self.numbers.get(text, -1)
+            if text:
+                after[begun[text[:-1]], column[text[-1]]] = node
+        return column, after, ends
 
 
 class Lattice:
     """All segmentations of some words: an edge for each piece in each place.
 
     Nodes are the places between bytes, numbered on over all words.  ``ends`` holds the last node of each part of
-    a word, ``owner`` the word's number.
+    a word, ``owner`` the word's number.  A byte that no piece has counts as piece 0.
     """
 
     def __init__(self, words: list[str], pieces: Pieces):
-        edges, self.ends, self.owner, node = [], [], [], 0
-        numbers, begun = pieces.numbers, pieces.begun
-        for owner, word in enumerate(words):
-            word = (MARKER + word).encode("utf-8", "replace")
-            for cut in range(0, len(word), TOGETHER):
-                part = word[cut : cut + TOGETHER]
-                for start in range(len(part)):
-                    for end in range(start + 1, len(part) + 1):
-                        number = numbers.get(piece := part[start:end], 0 if end == start + 1 else None)  # a byte that no piece has is number 0
-                        if number is not None:
-                            edges += (end, node + start, node + end, number)
-                        if piece not in begun:
-                            break
-                node += len(part) + 1
-                self.ends.append(node - 1)
-                self.owner.append(owner)
-        self.nodes = node
-        edges = np.array(edges, np.int64).reshape(-1, 4)
-        level, self.source, self.target, self.piece = edges[np.argsort(edges[:, 0], kind="stable")].T
+        column, after, ends = pieces.tree
+        written = [(MARKER + w).encode("utf-8", "replace") for w in words]
+        parts = [(i, w[cut : cut + TOGETHER]) for i, w in enumerate(written) for cut in range(0, len(w), TOGETHER)]
+        self.owner = np.array([i for i, _ in parts])
+        lengths = np.array([len(p) for _, p in parts])
+        until = np.cumsum(lengths)
+        self.ends = until + np.arange(len(parts))
+        self.nodes = int(self.ends[-1]) + 1
+        data = column[np.frombuffer(b"".join(p for _, p in parts), np.uint8)]
+        part = np.repeat(np.arange(len(parts)), lengths)
+        begin = until - lengths
+
+        found, at, node, size = [], np.arange(len(data)), np.ones(len(data), np.int32), 1
+        while len(at):
+            node = after[node, data[at + size - 1]]
+            piece = ends[node]
+            hit = piece >= 0 if size > 1 else np.ones(len(at), bool)
+            found.append((at[hit], np.full(hit.sum(), size), np.maximum(piece[hit], 0)))
+            on = (node > 0) & (at + size < until[part[at]])
+            at, node, size = at[on], node[on], size + 1
+        at, size, self.piece = map(np.concatenate, zip(*found))
+        self.source = at + part[at]
+        self.target = self.source + size
+        level = at - begin[part[at]] + size
+        order = np.argsort(level * self.nodes + self.target)
+        level, self.source, self.target, self.piece = level[order], self.source[order], self.target[order], self.piece[order]
         self.forward_steps = self._steps(level, self.target)
-        begin = level - (self.target - self.source)
-        self.backward = np.lexsort((self.source, -begin))
-        self.backward_steps = self._steps(begin[self.backward], self.source[self.backward])
+        start = level - (self.target - self.source)
+        self.backward = np.argsort(self.source - start * self.nodes)
+        self.backward_steps = self._steps(start[self.backward], self.source[self.backward])
 
     @staticmethod
     def _steps(level: np.ndarray, node: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
@@ -98,16 +126,18 @@ class Model:
             sums[lattice.target[a:b][first]] = np.add.reduceat(flow, first)
         return sums
 
-    def log_chances(self, words: list[str]) -> list[np.ndarray]:
+    def log_chances(self, words: list[str]) -> list[list[float]]:
         """Log-probability of each word in each language, over all its segmentations."""
         if not words:
             return []
         lattice = Lattice(words, self.pieces)
         parts = np.log(self.forward(lattice)[lattice.ends])
-        return list(np.add.reduceat(parts, np.flatnonzero(np.diff(lattice.owner, prepend=-1))))
+        return np.add.reduceat(parts, np.flatnonzero(np.diff(lattice.owner, prepend=-1))).tolist()
 
     def expected(self, words: list[str], counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected in ``counts`` occurrences of the words, by language."""
+        if not words:
+            return np.zeros_like(self.chances)
         lattice = Lattice(words, self.pieces)
         before, after = self.forward(lattice), np.zeros((lattice.nodes, len(self.languages)))
         after[lattice.ends] = counts[lattice.owner] / before[lattice.ends]
@@ -187,15 +217,16 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
             for texts in slices(strings(batch.column(1))):
                 words = [words_of(t) for t in texts]
                 table.learn(words)
-                for own in words:
-                    if not own or not now.languages:
-                        names.append(UNDECIDED)
-                        scores.append(0.0)
-                        continue
-                    chance = np.sum([table[w] for w in own], axis=0)
-                    best = int(chance.argmax())
-                    names.append(now.languages[best])
-                    scores.append(float(1 / np.exp(chance - chance[best]).sum()))
+                sizes = np.array(list(map(len, words)))
+                each = pa.array([w for own in words for w in own], pa.string()).dictionary_encode()
+                known = sizes > 0 if now.languages else sizes < 0
+                chances = np.full((len(texts), max(1, len(now.languages))), 0.0)
+                if known.any():
+                    of_word = np.array([table[w] for w in each.dictionary.to_pylist()])
+                    chances[known] = np.add.reduceat(of_word[each.indices.to_numpy()], (np.cumsum(sizes) - sizes)[known])
+                best = chances.argmax(axis=1)
+                names += [now.languages[b] if k else UNDECIDED for b, k in zip(best.tolist(), known.tolist())]
+                scores += np.where(known, 1 / np.exp(chances - chances.max(axis=1, keepdims=True)).sum(axis=1), 0.0).tolist()
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["id", "language", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
