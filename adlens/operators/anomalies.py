@@ -37,12 +37,20 @@ PANEL = (
     "ctr decimal(38,4), cvr decimal(38,4), conversions bigint, revenue decimal(22,2), "
     "cpa decimal(38,2), frequency decimal(8,2)"
 )
+CAMPAIGN_PANEL = PANEL.replace("channel string, ", "channel string, campaign_id string, ")
 PANEL_PROFILE = "rows bigint, channels bigint, days bigint"
 DAILY_TOTALS = "date date, total_revenue decimal(22,2), total_spend decimal(20,2)"
 ROLLING = (
     "date date, total_revenue double, rolling_mean double, rolling_sd double, "
     "z_score double, is_anomaly boolean"
 )
+CHANNEL_ROLLING = "channel string, " + ROLLING.replace("total_revenue", "revenue")
+TRACE = (
+    "channel string, date date, campaign_id string, before_spend decimal(20,2), after_spend decimal(20,2), "
+    "before_clicks bigint, after_clicks bigint, before_conversions bigint, after_conversions bigint, "
+    "before_revenue decimal(22,2), after_revenue decimal(22,2), revenue_change decimal(23,2), change_rank int, "
+    "cvr_change_pct double, is_suspect boolean"
+)
 FIRST_ANOMALY = "date date, total_revenue double, z_score double"
 PANEL_METRICS = ("spend", "clicks", "cvr", "conversions", "revenue", "cpa", "frequency")
 ISOLATION = (
@@ -143,9 +151,9 @@ def revenue_alerts(
     return conform(kept.withColumn("alert_level", level), ALERTS).orderBy(F.asc_nulls_last("z_score"), "date", "channel")
 
 
-def channel_day_metrics(ads: DataFrame) -> DataFrame:
-    """Channel-day delivery panel: sums, CTR, CVR, CPA and mean frequency."""
-    sums = ads.groupBy("date", "channel").agg(
+def day_metrics(ads: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Delivery per day and ``keys``: sums, CTR, CVR, CPA and mean frequency."""
+    sums = ads.groupBy("date", *keys).agg(
         F.sum("spend").alias("spend"),
         F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"),
@@ -153,14 +161,23 @@ def channel_day_metrics(ads: DataFrame) -> DataFrame:
         F.sum("platform_revenue").alias("revenue"),
         F.round(F.avg("frequency"), 2).alias("frequency"),
     )
-    out = sums.withColumns(
+    return sums.withColumns(
         {
             "ctr": dec_ratio(as_count_decimal("clicks"), as_count_decimal("impressions"), 4),
             "cvr": dec_ratio(as_count_decimal("conversions"), as_count_decimal("clicks"), 4),
             "cpa": dec_ratio("spend", as_count_decimal("conversions"), 2),
         }
     )
-    return conform(out, PANEL)
+
+
+def channel_day_metrics(ads: DataFrame) -> DataFrame:
+    """The delivery panel per day and channel."""
+    return conform(day_metrics(ads, ["channel"]), PANEL)
+
+
+def campaign_day_metrics(ads: DataFrame) -> DataFrame:
+    """The delivery panel per day, channel and campaign; its sums add up to those of the channel's day."""
+    return conform(day_metrics(ads, ["channel", "campaign_id"]), CAMPAIGN_PANEL)
 
 
 def panel_profile(panel: DataFrame) -> DataFrame:
@@ -183,29 +200,62 @@ def daily_totals(panel: DataFrame) -> DataFrame:
     )
 
 
-def rolling_anomalies(totals: DataFrame, window: int = 7, threshold: float = -2.0) -> DataFrame:
-    """Score each day against a full window of ``window`` rows that includes the day.
+def rolling_scores(series: DataFrame, value: str, keys: Iterable[str] = (), window: int = 7, threshold: float = -2.0) -> DataFrame:
+    """Score each day of each series against a full window of ``window`` rows that includes the day.
 
-    The series has one row per day, so the un-partitioned window is a single small
+    ``keys`` name the columns that tell series apart.  A series has one row per day, so each window is a small
     sort.  With the day inside its own window z can never fall below
     ``-(n - 1) / sqrt(n)``, so unreachable thresholds are rejected.
     """
     if window < 2 or threshold <= -(window - 1) / window**0.5:
         raise ValueError(f"a {window}-row window that includes the day cannot reach z = {threshold}")
-    w = Window.orderBy("date").rowsBetween(-(window - 1), 0)
-    rev = F.col("total_revenue").cast("double")
-    full = F.count(rev).over(w) == window
-    scored = totals.withColumn("total_revenue", rev).withColumns(
-        {
-            "rolling_mean": F.when(full, F.avg("total_revenue").over(w)),
-            "rolling_sd": F.when(full, F.stddev_samp("total_revenue").over(w)),
-        }
+    w = Window.partitionBy(*keys).orderBy("date").rowsBetween(-(window - 1), 0)
+    full = F.count(value).over(w) == window
+    scored = series.withColumn(value, F.col(value).cast("double")).withColumns(
+        {"rolling_mean": F.when(full, F.avg(value).over(w)), "rolling_sd": F.when(full, F.stddev_samp(value).over(w))}
     )
-    scored = scored.withColumn(
+    return scored.withColumn(
         "z_score",
-        F.when(F.col("rolling_sd") != 0, (F.col("total_revenue") - F.col("rolling_mean")) / F.col("rolling_sd")),
+        F.when(F.col("rolling_sd") != 0, (F.col(value) - F.col("rolling_mean")) / F.col("rolling_sd")),
     ).withColumn("is_anomaly", F.coalesce(F.col("z_score") < threshold, F.lit(False)))
-    return conform(scored, ROLLING)
+
+
+def rolling_anomalies(totals: DataFrame, window: int = 7, threshold: float = -2.0) -> DataFrame:
+    """Days on which the revenue of all channels together dropped."""
+    return conform(rolling_scores(totals, "total_revenue", (), window, threshold), ROLLING)
+
+
+def channel_rolling_anomalies(panel: DataFrame, window: int = 7, threshold: float = -2.0) -> DataFrame:
+    """Days on which the revenue of a channel, or of all together (a null channel), dropped.
+
+    Each channel is scored on its own, so a drop that others make up for is seen too.
+    """
+    total = daily_totals(panel).select(F.lit(None).cast("string").alias("channel"), "date", F.col("total_revenue").alias("revenue"))
+    series = panel.select("channel", "date", "revenue").unionByName(total)
+    return conform(rolling_scores(series, "revenue", ["channel"], window, threshold), CHANNEL_ROLLING)
+
+
+def anomaly_campaign_trace(campaign_panel: DataFrame, scored: DataFrame, suspect_pct: float = 40.0) -> DataFrame:
+    """Campaigns behind every flagged drop, by how much revenue each lost since the day before.
+
+    A channel is traced on the days flagged for it or for all channels together.  A campaign that ran on only one
+    of the two days counts as 0 on the other, so the changes add up to the channel's change.
+    """
+    flagged = scored.filter("is_anomaly").groupBy(F.col("date").alias("day")).agg(
+        F.collect_set("channel").alias("flagged"), F.max(F.col("channel").isNull()).alias("all_flagged")
+    )
+    # each row is the day itself for its own date and the day before for the next one
+    roles = F.array(F.struct(F.col("date").alias("day"), F.lit(True).alias("after")), F.struct(F.date_add("date", 1).alias("day"), F.lit(False).alias("after")))
+    rows = campaign_panel.select("*", F.inline(roles)).join(flagged, "day").filter(F.col("all_flagged") | F.array_contains("flagged", F.col("channel")))
+    sums = []
+    for metric in ("spend", "clicks", "conversions", "revenue"):
+        for side, inside in (("before", ~F.col("after")), ("after", F.col("after"))):
+            sums.append(F.coalesce(F.max(F.when(inside, F.col(metric))), F.lit(0)).alias(f"{side}_{metric}"))
+    rates = [F.max(F.when(F.col("after") == after, F.col("cvr"))).alias(name) for name, after in (("before_cvr", False), ("after_cvr", True))]
+    per = rows.groupBy("channel", F.col("day").alias("date"), "campaign_id").agg(*sums, *rates)
+    per = per.withColumns({"revenue_change": F.col("after_revenue") - F.col("before_revenue"), "cvr_change_pct": pct_change("after_cvr", "before_cvr")})
+    rank = F.rank().over(Window.partitionBy("channel", "date").orderBy("revenue_change"))
+    return conform(per.withColumns({"change_rank": rank, "is_suspect": F.coalesce(F.abs("cvr_change_pct") > suspect_pct, F.lit(False))}), TRACE)
 
 
 def first_anomaly(scored: DataFrame) -> DataFrame:

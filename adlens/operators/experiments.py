@@ -42,6 +42,14 @@ RPV = (
     "experiment_id string, control_rpv double, variant_rpv double, aov_change_pct double, "
     "rpv_change_pct double, monthly_impact double"
 )
+PLANNED_POWER = (
+    "experiment_id string, effect double, baseline double, required_per_arm bigint, actual_per_arm bigint, "
+    "shortfall double, underpowered boolean, detectable_effect double"
+)
+REVENUE_TEST = (
+    "experiment_id string, control_rpv double, variant_rpv double, difference double, standard_error double, "
+    "ci_low double, ci_high double, z_score double, p_value double, significant boolean"
+)
 AUDIT = "experiment_id string, verdict string, reasons string"
 CONTAMINATION = "experiment_id string, units bigint, crossed_units bigint, crossed_pct double"
 CUMULATIVE_LIFT = (
@@ -250,6 +258,52 @@ def power_audit(ztest: DataFrame, arms: DataFrame, confidence: float = 0.95, pow
     return conform(j.withColumn("underpowered", F.col("shortfall") > 1), POWER)
 
 
+def planned_power_audit(
+    arms: DataFrame, effects: Iterable[float] = (0.005, 0.01), confidence: float = 0.95, power: float = 0.8
+) -> DataFrame:
+    """Whether each test had the visitors for the effects it was planned to detect, and what it could detect.
+
+    ``effects`` are absolute differences in conversion rate, fixed before the test; the observed lift plays no part.
+    """
+    z_total = normal_quantile(1 - (1 - confidence) / 2) + normal_quantile(power)
+    p, n = F.col("baseline"), F.col("control_n")
+    plan = sample_size_plan(arms, effects, confidence, power).join(arms.select("experiment_id", "control_n"), "experiment_id")
+    usable = (p > 0) & (p < 1)
+    out = plan.withColumn("actual_per_arm", n).withColumns(
+        {
+            "shortfall": F.when(usable, F.col("required_per_arm") / n),
+            "detectable_effect": F.when(usable, F.lit(z_total) * F.sqrt(F.lit(2.0) * p * (F.lit(1.0) - p) / n)),
+        }
+    )
+    return conform(out.withColumn("underpowered", F.col("shortfall") > 1), PLANNED_POWER)
+
+
+def revenue_significance(exposures: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Whether revenue per visitor differs between the arms, with a 95% confidence interval.
+
+    A visitor who didn't convert counts as 0.  Variances are taken over visitors, of which most bring nothing and a few
+    much, so the interval is far wider than one from order values alone.  An arm of fewer than two
+    visitors gives no interval and no verdict.
+    """
+    value = F.when(F.col("converted"), F.coalesce(F.col("revenue").cast("double"), F.lit(0.0))).otherwise(0.0)
+    of = lambda arm: F.when(F.col("arm") == arm, F.col("value"))
+    stats = [f(of(arm)).alias(f"{arm}_{name}") for arm in ("control", "variant") for name, f in (("rpv", F.avg), ("var", F.var_samp), ("n", F.count))]
+    per = experiment_units(exposures).withColumn("value", value).groupBy("experiment_id").agg(*stats)
+    error = F.sqrt(F.col("control_var") / F.col("control_n") + F.col("variant_var") / F.col("variant_n"))
+    both = (F.col("control_n") > 1) & (F.col("variant_n") > 1)
+    r = per.withColumn("difference", F.col("variant_rpv") - F.col("control_rpv")).withColumn("standard_error", F.when(both, error))
+    r = r.withColumn("z_score", F.try_divide("difference", "standard_error"))
+    r = r.withColumn("pv", erfc(F.abs("z_score") / F.lit(math.sqrt(2.0))))
+    margin = F.lit(1.959964) * F.col("standard_error")
+    out = r.withColumns(
+        {
+            "ci_low": F.col("difference") - margin, "ci_high": F.col("difference") + margin,
+            "p_value": F.round("pv", 4), "significant": F.col("pv") < alpha,
+        }
+    )
+    return conform(out, REVENUE_TEST)
+
+
 def revenue_per_visitor(arms: DataFrame, monthly_visitors: int = 50_000) -> DataFrame:
     """RPV per arm, AOV and RPV change and projected monthly impact (no significance test)."""
     r = _rates(arms).withColumns(

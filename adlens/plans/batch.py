@@ -16,6 +16,7 @@ from adlens.operators import attribution as T
 from adlens.operators import audits as Q
 from adlens.operators import budget as B
 from adlens.operators import experiments as E
+from adlens.operators import journeys as J
 from adlens.operators import reporting as R
 from adlens.plans.tables import publish_loaded
 from adlens.sources import loaders as L
@@ -185,6 +186,14 @@ def channel_day_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return A.channel_day_metrics(Warehouse(spark, folder).ads)
 
 
+def campaign_day_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return A.campaign_day_metrics(Warehouse(spark, folder).ads)
+
+
+def channel_rolling_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return A.channel_rolling_anomalies(_shared(channel_day_metrics(spark, folder)))
+
+
 def panel_profile(spark: SparkSession, folder: str) -> DataFrame:
     return A.panel_profile(channel_day_metrics(spark, folder))
 
@@ -239,6 +248,14 @@ def power_audit(spark: SparkSession, folder: str) -> DataFrame:
     return E.power_audit(E.conversion_ztest(arms), arms)
 
 
+def planned_power_audit(spark: SparkSession, folder: str, effects=(0.005, 0.01)) -> DataFrame:
+    return E.planned_power_audit(_shared(experiment_arms(spark, folder)), effects)
+
+
+def revenue_significance(spark: SparkSession, folder: str) -> DataFrame:
+    return E.revenue_significance(Warehouse(spark, folder).exposures)
+
+
 def revenue_per_visitor(spark: SparkSession, folder: str) -> DataFrame:
     return E.revenue_per_visitor(experiment_arms(spark, folder))
 
@@ -275,6 +292,15 @@ def holdout_incrementality(spark: SparkSession, folder: str) -> DataFrame:
     return T.holdout_incrementality(Warehouse(spark, folder).holdout)
 
 
+def holdout_pre_period_balance(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return T.holdout_pre_period_balance(w.holdout, w.geo_days)
+
+
+def data_driven_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return J.data_driven_attribution(J.channel_transitions(Warehouse(spark, folder).touches))
+
+
 def attribution_comparison(spark: SparkSession, folder: str, period="2024-10-01") -> DataFrame:
     w = Warehouse(spark, folder)
     return T.attribution_comparison(T.last_click_share(w.orders, period), T.holdout_incrementality(w.holdout))

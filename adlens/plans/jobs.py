@@ -19,7 +19,9 @@ from adlens.functions import conform
 from adlens.operators import anomalies as A
 from adlens.operators import attribution as T
 from adlens.operators import budget as B
+from adlens.operators import cohorts as C
 from adlens.operators import experiments as E
+from adlens.operators import journeys as J
 from adlens.operators import reporting as R
 from adlens.plans.tables import merge_orders, publish, publish_loaded, read_live, read_orders, with_markers
 from adlens.sources import loaders as L
@@ -254,3 +256,38 @@ def merge_late_orders(
     bad, _ = merge_orders(spark, table, raw.filter(F.col("loaded_at") > F.lit(cutoff)))
     publish(bad, os.path.join(out, "late_orders_quarantine"))
     return read_orders(spark, table)
+
+
+def multi_touch_attribution(spark: SparkSession, feeds: str, warehouse: str | None = None) -> DataFrame:
+    """Credit every order's revenue to the channels on its path; publishes the paths and the credits."""
+    out = _folder(spark, warehouse, "multi_touch_attribution")
+    w = Warehouse(spark, feeds)
+    orders = read_orders(spark, publish_loaded(L.load_orders(w.raw("fact_orders")), out, "orders", "order_date", "order_id"))
+    publish(J.order_paths(w.touches, orders), os.path.join(out, "order_paths"))
+    path = os.path.join(out, "channel_credits")
+    publish(J.path_credits(_read(spark, os.path.join(out, "order_paths"), J.PATHS)), path)
+    return _read(spark, path, J.CREDITS)
+
+
+def customer_payback_report(spark: SparkSession, feeds: str, warehouse: str | None = None) -> DataFrame:
+    """Follow each month's new customers until they have repaid their ads; publishes the cohort table."""
+    out = _folder(spark, warehouse, "customer_payback_report")
+    ads, orders = load_facts(spark, feeds, out)
+    loaded = L.load_customers(Warehouse(spark, feeds).raw("dim_customers"))
+    customers = _read(spark, publish_loaded(loaded, out, "customers", None, "customer_id"), FEEDS["dim_customers"])
+    path = os.path.join(out, "customer_payback")
+    publish(C.customer_payback(orders, customers, ads), path)
+    return _read(spark, path, C.PAYBACK)
+
+
+def anomaly_campaign_trace(spark: SparkSession, feeds: str, warehouse: str | None = None) -> DataFrame:
+    """Trace every flagged revenue drop to its campaigns; publishes the campaign panel, the scores and the trace."""
+    out = _folder(spark, warehouse, "anomaly_campaign_trace")
+    loaded = L.load_ad_performance(Warehouse(spark, feeds).raw("fact_ad_performance"))
+    ads = read_live(spark, publish_loaded(loaded, out, "ad_performance", "date", "perf_id"), FEEDS["fact_ad_performance"], "perf_id")
+    publish(A.campaign_day_metrics(ads), os.path.join(out, "campaign_day_panel"))
+    publish(A.channel_rolling_anomalies(A.channel_day_metrics(ads)), os.path.join(out, "scored_channel_days"))
+    panel = _read(spark, os.path.join(out, "campaign_day_panel"), A.CAMPAIGN_PANEL)
+    path = os.path.join(out, "campaign_trace")
+    publish(A.anomaly_campaign_trace(panel, _read(spark, os.path.join(out, "scored_channel_days"), A.CHANNEL_ROLLING)), path)
+    return _read(spark, path, A.TRACE)

@@ -206,3 +206,13 @@ def load_portfolios(channels_raw: DataFrame, budgets_raw: DataFrame) -> Loaded:
     )
     table = channels.join(agreed, "portfolio_id", "left").select(*ch_cols, "budget")
     return Loaded(table, quarantine)
+
+
+def load_touchpoints(raw: DataFrame) -> DataFrame:
+    """Ad contacts, one row per touch_id, with the channel normalised."""
+    return one_per_key(raw, ["touch_id"], column_names(FEEDS["touchpoints"])).withColumn("channel", norm("channel"))
+
+
+def load_geo_days(raw: DataFrame) -> DataFrame:
+    """Visitors and revenue, one row per geo and day."""
+    return one_per_key(raw, ["geo_id", "date"], column_names(FEEDS["geo_daily_revenue"]))

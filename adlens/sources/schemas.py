@@ -43,6 +43,8 @@ FEEDS: dict[str, str] = {
         "min_spend double, max_spend double, current_spend double"
     ),
     "portfolio_budgets": "portfolio_id string, budget double",
+    "touchpoints": "touch_id bigint, journey_id bigint, touched_at timestamp_ntz, channel string, order_id string",
+    "geo_daily_revenue": "geo_id string, date date, users bigint, revenue decimal(14,2)",
 }
 
 # Warehouse keys of the five core tables.

@@ -56,3 +56,11 @@ class Warehouse:
     @cached_property
     def portfolios(self) -> DataFrame:
         return loaders.load_portfolios(self.raw("portfolio_channels"), self.raw("portfolio_budgets")).table
+
+    @cached_property
+    def touches(self) -> DataFrame:
+        return loaders.load_touchpoints(self.raw("touchpoints"))
+
+    @cached_property
+    def geo_days(self) -> DataFrame:
+        return loaders.load_geo_days(self.raw("geo_daily_revenue"))
