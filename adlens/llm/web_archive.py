@@ -33,8 +33,8 @@ def base32_sha1(payload):
 
 def _segments(payload_text, most: int):
     """The payload's bytes in parts of at most ``most`` bytes, none of which holds a record's first line."""
-    safe = F.split(payload_text, f"(?<={BREAK}WARC/)(?=1\\.1)", -1)
-    part = lambda p: F.transform(F.sequence(F.lit(1), F.greatest(F.octet_length(p), F.lit(1)), F.lit(most)), lambda at: F.substring(F.encode(p, "utf-8"), at, F.lit(most)))
+    safe = F.transform(F.split(payload_text, f"(?<={BREAK}WARC/)(?=1\\.1)", -1), lambda p: F.encode(p, "utf-8"))
+    part = lambda p: F.transform(F.sequence(F.lit(1), F.greatest(F.octet_length(p), F.lit(1)), F.lit(most)), lambda at: F.substring(p, at, F.lit(most)))
     return F.when(
         (F.octet_length(payload_text) <= most) & ~F.contains(payload_text, F.lit(f"{BREAK}{VERSION}")), F.array(F.encode(payload_text, "utf-8"))
     ).otherwise(F.flatten(F.transform(safe, part)))
@@ -85,7 +85,7 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
     rows = rows.select(
         "kind", F.when(F.col("kind") == "continuation", field("WARC-Segment-Origin-ID")).otherwise(field("WARC-Record-ID")).alias("record"),
         F.coalesce(F.nullif(field("WARC-Segment-Number"), F.lit("")).cast("int"), F.lit(1)).alias("number"),
-        field("Page-ID").alias("page"), field("Refers-To-Page-ID").alias("refers"), field("WARC-Target-URI").alias("url"),
+        (field("WARC-Segment-Number") != "").alias("segmented"), field("Page-ID").alias("page"), field("Refers-To-Page-ID").alias("refers"), field("WARC-Target-URI").alias("url"),
         F.replace(field("WARC-Payload-Digest"), F.lit("sha1:"), F.lit("")).alias("digest"), F.regexp_extract("http", "Content-Length: ([0-9]+)", 1).alias("size"),
         F.when(F.col("kind") == "continuation", F.col("body")).otherwise(F.expr("substring(body, octet_length(http) + 5)")).alias("part"),
     )
@@ -131,4 +131,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [x.split()[0] for x in schema.split(", ")])
 
     segments = read_segments(spark, path)
-    return segments.repartition("record").sortWithinPartitions("record", "number").mapInArrow(run, schema)
+    again, size, digest = F.col("kind") == "revisit", F.octet_length("part").cast("bigint"), base32_sha1(F.col("part"))
+    whole = segments.where(~F.col("segmented")).select(  # nothing of it lies elsewhere, so it needs no shuffle
+        F.col("page").alias("page_id"), "url", F.when(again, F.col("size")).otherwise(size).alias("payload_bytes"), F.when(again, F.col("digest")).otherwise(digest).alias("payload_digest"),
+        F.col("kind").alias("record_type"), F.when(again, F.col("refers")).alias("refers_to"), (again | ((size == F.col("size")) & (digest == F.col("digest")))).alias("intact"),
+    )
+    parts = segments.where("segmented").drop("segmented").repartition("record").sortWithinPartitions("record", "number")
+    return whole.union(parts.mapInArrow(run, schema))
