@@ -23,7 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.text_slices import WordTable, slices, strings
+from adlens.llm.text_slices import WordTable, parts_of, strings
 
 MARKER = "▁"
 CHUNK = re.compile(r" +[^ ]*")
@@ -80,25 +80,33 @@ def codec(model_name: str) -> Codec:
     return Codec(SparkFiles.get(model_name))
 
 
-def encode_and_decode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode every whole text and decode the ids again.
-
-    Returns ``id_col``, ``ids`` (binary, see the module) and ``decoded``.  A null text counts as
-    the empty text, which has only the begin and the end id.  Repeated rows stay repeated.
-    ``model_file`` is a path on the driver; Spark sends the file to the executors.
-    """
+def _coded(docs: DataFrame, model_file: str, id_col: str, text_col: str, decode: bool) -> DataFrame:
     docs.sparkSession.sparkContext.addFile(model_file)
     name = model_file.rpartition("/")[2]
 
     def run(batches):
         tool = codec(name)
         for batch in batches:
-            packed, decoded = [], []
-            for texts in slices(strings(batch.column(1))):
-                packed += (ids := tool.encode(texts))
-                decoded += map(tool.decode, ids)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary()), pa.array(decoded, pa.string())], ["id", "ids", "decoded"])
+            for part in parts_of(batch, 1):
+                ids = tool.encode([t or "" for t in strings(part.column(1))])
+                columns = [part.column(0), pa.array(ids, pa.binary())] + ([pa.array(map(tool.decode, ids), pa.string())] if decode else [])
+                yield pa.RecordBatch.from_arrays(columns, ["id", "ids", "decoded"][: len(columns)])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {kind}, ids binary, decoded string")
-    return found.withColumnRenamed("id", id_col)
+    schema = f"id {kind}, ids binary" + (", decoded string" if decode else "")
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, schema).withColumnRenamed("id", id_col)
+
+
+def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Return ``id_col`` and ``ids`` as ``encode_and_decode`` does, without decoding them."""
+    return _coded(docs, model_file, id_col, text_col, decode=False)
+
+
+def encode_and_decode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode every whole text and decode the ids again.
+
+    Returns ``id_col``, ``ids`` (binary, see the module) and ``decoded``.  A null text counts as
+    the empty text, which has only the begin and the end id.  Repeated rows stay repeated, an empty table stays empty.
+    ``model_file`` is a path on the driver; Spark sends the file to the executors.
+    """
+    return _coded(docs, model_file, id_col, text_col, decode=True)
