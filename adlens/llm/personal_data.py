@@ -29,7 +29,6 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TELLING = re.compile(r"[0-9@]\S*")
-EDGE = re.compile(r"^[^\w+(]+|[^\w)]+$")
 #: Documents whose tokens the factors are fitted on.
 SAMPLE = 20_000
 CERTAIN, STEPS, FAR_DIGITS = 0.9, 8, 7
@@ -76,6 +75,16 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+def bare(word: str) -> tuple[int, int]:
+    """Where a word begins and ends without the marks around it; a word of marks alone is kept whole."""
+    start, end = 0, len(word)
+    while start < end and not (word[start].isalnum() or word[start] in "_+("):
+        start += 1
+    while end > start and not (word[end - 1].isalnum() or word[end - 1] in "_)"):
+        end -= 1
+    return (start, end) if start < end else (0, len(word))
+
+
 def tokens(text: str) -> list[tuple[int, int]]:
     """Places of the words that hold a digit or an @, without marks around them."""
     found = []
@@ -83,10 +92,8 @@ def tokens(text: str) -> list[tuple[int, int]]:
         start = m.start()
         while start and not text[start - 1].isspace():
             start -= 1
-        word = text[start : m.end()]
-        bare = EDGE.sub("", word)
-        start += word.find(bare) if bare else 0
-        found.append((start, start + len(bare or word)))
+        first, last = bare(text[start : m.end()])
+        found.append((start + first, start + last))
     return found
 
 
