@@ -121,7 +121,7 @@ mix AS (
   SELECT attributed_channel AS channel, date_trunc('month', order_date) AS month, count(*) AS total_orders,
          count(*) FILTER (WHERE is_new_customer) AS new_orders,
          count(*) FILTER (WHERE NOT is_new_customer) AS returning_orders,
-         sum(revenue) AS total_revenue, sum(revenue) FILTER (WHERE is_new_customer) AS new_revenue
+         sum(revenue) AS total_revenue, coalesce(sum(revenue) FILTER (WHERE is_new_customer), 0) AS new_revenue
   FROM orders WHERE attributed_channel IS NOT NULL GROUP BY 1, 2
 )
 SELECT m.channel, CAST(m.month AS DATE) AS month, s.spend, m.total_orders, m.new_orders, m.returning_orders,

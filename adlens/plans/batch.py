@@ -18,7 +18,8 @@ from adlens.operators import budget as B
 from adlens.operators import experiments as E
 from adlens.operators import journeys as J
 from adlens.operators import reporting as R
-from adlens.plans.tables import publish_loaded
+from adlens.plans.jobs import load_order_table
+from adlens.plans.tables import add_new, publish_loaded, upsert_campaigns
 from adlens.sources import loaders as L
 from adlens.sources.storage import default_warehouse, read_table
 from adlens.sources.warehouse import Warehouse
@@ -41,51 +42,51 @@ def _portfolios(spark: SparkSession, folder: str) -> DataFrame:
 
 # Loading: each writes its clean table and the rows it refused.
 
-def _publish(spark: SparkSession, name: str, loaded: L.Loaded, partition_by: str | None, key: str, warehouse: str | None) -> DataFrame:
-    """Write a loaded table and its quarantine (``<name>_quarantine``), and return the table as written."""
+def _loaded(spark: SparkSession, name: str, loaded: L.Loaded, warehouse: str | None, write, *options) -> DataFrame:
+    """Bring a table up to date by ``write``, keep refused rows in ``<name>_quarantine``, and return the table as written."""
     schema = loaded.table.schema
-    path = publish_loaded(loaded, warehouse or default_warehouse(spark, f"load_{name}"), name, partition_by, key)
-    return read_table(spark, path, schema).filter(F.col(key).isNotNull()).select(schema.names)
+    path = write(loaded, warehouse or default_warehouse(spark, f"load_{name}"), name, *options)
+    return read_table(spark, path, schema).select(schema.names)
 
 
 def load_campaigns(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    w = Warehouse(spark, folder)
-    return _publish(spark, "campaigns", L.load_campaigns(w.raw("dim_campaigns")), None, "campaign_id", warehouse)
+    """Campaigns by their latest version; a feed may hold only those that changed."""
+    return _loaded(spark, "campaigns", L.load_campaigns(Warehouse(spark, folder).raw("dim_campaigns")), warehouse, upsert_campaigns)
 
 
 def load_ad_performance(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    w = Warehouse(spark, folder)
-    return _publish(spark, "ad_performance", L.load_ad_performance(w.raw("fact_ad_performance")), "date", "perf_id", warehouse)
+    """Delivery rows by date; a feed may hold only new ones."""
+    return _loaded(spark, "ad_performance", L.load_ad_performance(Warehouse(spark, folder).raw("fact_ad_performance")), warehouse, add_new, "perf_id", "date")
 
 
 def load_orders(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    w = Warehouse(spark, folder)
-    return _publish(spark, "orders", L.load_orders(w.raw("fact_orders")), "order_date", "order_id", warehouse)
+    """Orders by date and their latest version; a feed may hold only new and re-sent ones."""
+    return load_order_table(spark, folder, warehouse or default_warehouse(spark, "load_orders"))
 
 
 def load_customers(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    w = Warehouse(spark, folder)
-    return _publish(spark, "customers", L.load_customers(w.raw("dim_customers")), None, "customer_id", warehouse)
+    return _loaded(spark, "customers", L.load_customers(Warehouse(spark, folder).raw("dim_customers")), warehouse, publish_loaded)
 
 
 def load_sessions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    w = Warehouse(spark, folder)
-    return _publish(spark, "sessions", L.load_sessions(w.raw("fact_sessions")), "session_date", "campaign_id", warehouse)
+    return _loaded(spark, "sessions", L.load_sessions(Warehouse(spark, folder).raw("fact_sessions")), warehouse, publish_loaded, "session_date")
 
 
 def load_exposures(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    w = Warehouse(spark, folder)
-    return _publish(spark, "exposures", L.load_exposures(w.raw("exposures")), None, "exposure_id", warehouse)
+    """Exposures by experiment; a feed may hold only new ones."""
+    return _loaded(spark, "exposures", L.load_exposures(Warehouse(spark, folder).raw("exposures")), warehouse, add_new, "exposure_id", "experiment_id")
 
 
 def load_geo_holdout(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    w = Warehouse(spark, folder)
-    return _publish(spark, "geo_holdout", L.load_geo_holdout(w.raw("geo_holdout")), None, "test_id", warehouse)
+    return _loaded(spark, "geo_holdout", L.load_geo_holdout(Warehouse(spark, folder).raw("geo_holdout")), warehouse, publish_loaded)
 
 
 def load_portfolios(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    w = Warehouse(spark, folder)
-    return _publish(spark, "portfolios", L.load_portfolios(w.raw("portfolio_channels"), w.raw("portfolio_budgets")), None, "portfolio_id", warehouse)
+    """Write the channel curves and the agreed budgets as two tables, and return them joined."""
+    w, out = Warehouse(spark, folder), warehouse or default_warehouse(spark, "load_portfolios")
+    budgets = L.agreed_budgets(w.raw("portfolio_budgets"))
+    channels = _loaded(spark, "portfolio_channels", L.Loaded(L.portfolio_channels(w.raw("portfolio_channels")), budgets.quarantine.limit(0)), out, publish_loaded)
+    return channels.join(_loaded(spark, "portfolio_budgets", budgets, out, publish_loaded), "portfolio_id", "left").select(*channels.columns, "budget")
 
 
 def quarantine(spark: SparkSession, folder: str, feed: str) -> DataFrame:

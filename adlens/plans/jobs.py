@@ -4,7 +4,7 @@ Every job takes a session, the folder of raw feeds and an optional ``warehouse``
 folder for its tables (by default a fresh folder under the cluster's shared
 checkpoint directory).  Loaded facts are written once, partitioned by business
 date, and the reports read them back, so each report prunes to its months at the
-scan and no job recomputes a load.  Reruns overwrite, never append.
+scan and no job recomputes a load.  A rerun merges what is new into the facts and replaces the results.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ from adlens.operators import cohorts as C
 from adlens.operators import experiments as E
 from adlens.operators import journeys as J
 from adlens.operators import reporting as R
-from adlens.plans.tables import merge_orders, publish, publish_loaded, read_live, read_orders, with_markers
+from adlens.plans.tables import (
+    add_new, merge_orders, noted_days, note_days, publish, publish_loaded, quarantine, read_orders, read_typed, replace_partitions, strike_days, upsert_campaigns,
+)
 from adlens.sources import loaders as L
 from adlens.sources.schemas import FEEDS
-from adlens.sources.storage import default_warehouse, read_table, table_exists
+from adlens.sources.storage import default_warehouse, table_exists
 from adlens.sources.warehouse import Warehouse
 
 
@@ -34,22 +36,33 @@ def _folder(spark: SparkSession, warehouse: str | None, job: str) -> str:
     return warehouse or default_warehouse(spark, job)
 
 
-def _read(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    return conform(read_table(spark, path, ddl), ddl)
+def _journal(out: str) -> str:
+    """Where every job that shares the tables under ``out`` notes the days it changed, for ``daily_revenue_monitor``."""
+    return os.path.join(out, "_days_to_refresh")
+
+
+def load_ads(spark: SparkSession, feeds: str, out: str) -> DataFrame:
+    """Add new delivery rows to the table under ``out`` and return it."""
+    loaded = L.load_ad_performance(Warehouse(spark, feeds).raw("fact_ad_performance"))
+    return read_typed(spark, add_new(loaded, out, "ad_performance", "perf_id", "date", _journal(out)), FEEDS["fact_ad_performance"])
+
+
+def load_order_table(spark: SparkSession, feeds: str, out: str) -> DataFrame:
+    """Merge the order feed into the table under ``out`` and return it."""
+    path = os.path.join(out, "orders")
+    bad, _ = merge_orders(spark, path, Warehouse(spark, feeds).raw("fact_orders"), _journal(out))
+    quarantine(bad, out, "orders")
+    return read_orders(spark, path)
 
 
 def load_facts(spark: SparkSession, feeds: str, out: str) -> tuple[DataFrame, DataFrame]:
-    """Load, validate and publish both facts; return them read back from their tables."""
-    w = Warehouse(spark, feeds)
-    ads = publish_loaded(L.load_ad_performance(w.raw("fact_ad_performance")), out, "ad_performance", "date", "perf_id")
-    orders = publish_loaded(L.load_orders(w.raw("fact_orders")), out, "orders", "order_date", "order_id")
-    return read_live(spark, ads, FEEDS["fact_ad_performance"], "perf_id"), read_orders(spark, orders)
+    """Bring both fact tables up to date and return them."""
+    return load_ads(spark, feeds, out), load_order_table(spark, feeds, out)
 
 
 def load_campaign_table(spark: SparkSession, feeds: str, out: str) -> DataFrame:
-    w = Warehouse(spark, feeds)
-    path = publish_loaded(L.load_campaigns(w.raw("dim_campaigns")), out, "campaigns", None, "campaign_id")
-    return _read(spark, path, FEEDS["dim_campaigns"])
+    loaded = L.load_campaigns(Warehouse(spark, feeds).raw("dim_campaigns"))
+    return read_typed(spark, upsert_campaigns(loaded, out, "campaigns"), FEEDS["dim_campaigns"])
 
 
 def monthly_channel_report(
@@ -58,11 +71,11 @@ def monthly_channel_report(
     """Month-over-month channel report; publishes channel KPIs for every month and the comparison."""
     out = _folder(spark, warehouse, "monthly_channel_report")
     ads, orders = load_facts(spark, feeds, out)
-    publish(R.channel_monthly_kpis(ads, orders, None), os.path.join(out, "channel_kpis"), "month", "channel")
-    kpis = _read(spark, os.path.join(out, "channel_kpis"), R.CHANNEL_KPIS)
+    publish(R.channel_monthly_kpis(ads, orders, None), os.path.join(out, "channel_kpis"), "month")
+    kpis = read_typed(spark, os.path.join(out, "channel_kpis"), R.CHANNEL_KPIS)
     path = os.path.join(out, "channel_comparison")
     publish(R.channel_period_comparison(kpis, base, current), path)
-    return _read(spark, path, R.CHANNEL_COMPARISON).orderBy(F.asc_nulls_last("revenue_delta"), "channel")
+    return read_typed(spark, path, R.CHANNEL_COMPARISON).orderBy(F.asc_nulls_last("revenue_delta"), "channel")
 
 
 def campaign_health_report(spark: SparkSession, feeds: str, warehouse: str | None = None, period=R.CURRENT_MONTH) -> DataFrame:
@@ -70,13 +83,13 @@ def campaign_health_report(spark: SparkSession, feeds: str, warehouse: str | Non
     out = _folder(spark, warehouse, "campaign_health_report")
     ads, orders = load_facts(spark, feeds, out)
     campaigns = load_campaign_table(spark, feeds, out)
-    publish(R.campaign_monthly_kpis(ads, campaigns, orders), os.path.join(out, "campaign_kpis"), "month", "campaign_id")
-    kpis = _read(spark, os.path.join(out, "campaign_kpis"), R.CAMPAIGN_KPIS)
+    publish(R.campaign_monthly_kpis(ads, campaigns, orders), os.path.join(out, "campaign_kpis"), "month")
+    kpis = read_typed(spark, os.path.join(out, "campaign_kpis"), R.CAMPAIGN_KPIS)
     publish(R.campaign_cpa_quartiles(kpis, period), os.path.join(out, "cpa_quartiles"))
     publish(R.objective_mismatch(kpis, campaigns, period), os.path.join(out, "objective_mismatch"))
     path = os.path.join(out, "platform_reconciliation")
     publish(R.platform_reconciliation(ads, campaigns, orders, period), path)
-    return _read(spark, path, R.RECONCILIATION).orderBy(F.desc_nulls_last("conversion_ratio"), "campaign_id")
+    return read_typed(spark, path, R.RECONCILIATION).orderBy(F.desc_nulls_last("conversion_ratio"), "campaign_id")
 
 
 def cohort_report(
@@ -85,11 +98,11 @@ def cohort_report(
     """New-versus-returning mix for every month, and the share-drop alert between two months."""
     out = _folder(spark, warehouse, "cohort_report")
     ads, orders = load_facts(spark, feeds, out)
-    publish(R.cohort_monthly_mix(ads, orders, None), os.path.join(out, "cohort_mix"), "month", "channel")
-    mix = _read(spark, os.path.join(out, "cohort_mix"), R.COHORT_MIX)
+    publish(R.cohort_monthly_mix(ads, orders, None), os.path.join(out, "cohort_mix"), "month")
+    mix = read_typed(spark, os.path.join(out, "cohort_mix"), R.COHORT_MIX)
     path = os.path.join(out, "cohort_comparison")
     publish(R.cohort_period_comparison(mix, base, current), path)
-    return _read(spark, path, R.COHORT_COMPARISON).orderBy(F.asc_nulls_last("share_change_pp"), "channel")
+    return read_typed(spark, path, R.COHORT_COMPARISON).orderBy(F.asc_nulls_last("share_change_pp"), "channel")
 
 
 def daily_revenue_monitor(
@@ -97,46 +110,42 @@ def daily_revenue_monitor(
 ) -> DataFrame:
     """Refresh channel-day revenue and republish the graded alerts.
 
-    With ``changed_since``, only the days touched by rows that arrived after it are
-    recomputed from the facts (their date partitions are overwritten); the alert
+    Only days whose orders or delivery rows changed are computed again, among them the day that a re-sent
+    order left; ``changed_since`` adds the days of all rows that arrived after it.  The alert
     table is then rebuilt from the small channel-day table, so an alert invalidated
     by a late order disappears and none is ever written twice.
     """
     out = _folder(spark, warehouse, "daily_revenue_monitor")
+    journal, daily_path = _journal(out), os.path.join(out, "daily_channel_revenue")
     ads, orders = load_facts(spark, feeds, out)
-    daily_path = os.path.join(out, "daily_channel_revenue")
-    if changed_since is not None and table_exists(spark, daily_path):
-        since = F.lit(changed_since)
-        days = (
-            orders.filter(F.col("loaded_at") > since).select(F.col("order_date").alias("date"))
-            .unionByName(ads.filter(F.col("loaded_at") > since).select("date"))
-            .distinct()
-        )
-        orders = orders.join(days.withColumnRenamed("date", "order_date"), "order_date", "left_semi")
-        ads = ads.join(days, "date", "left_semi")
-    fresh = A.daily_channel_revenue(orders, ads).checkpoint()
-    if changed_since is None and table_exists(spark, daily_path):
-        fresh = with_markers(fresh, read_table(spark, daily_path, A.DAILY_REVENUE).select("date").distinct().checkpoint(), "date")
-    publish(fresh, daily_path, "date", "channel")
-    daily = read_live(spark, daily_path, A.DAILY_REVENUE, "orders")
+    if changed_since is not None:
+        for rows, day in ((orders, "order_date"), (ads, "date")):
+            note_days(rows.filter(F.col("loaded_at") > F.lit(changed_since)).select(day).distinct(), journal)
+    if table_exists(spark, daily_path):
+        noted = noted_days(spark, journal)
+        days = [row.day for row in noted.collect()]  # at most one for each day of the tables
+        if days:
+            fresh = A.daily_channel_revenue(orders.filter(F.col("order_date").isin(days)), ads.filter(F.col("date").isin(days)))
+            replace_partitions(fresh.checkpoint(), daily_path, "date", noted.toDF("date"))
+    else:
+        publish(A.daily_channel_revenue(orders, ads), daily_path, "date")
+    strike_days(spark, journal)
     alerts_path = os.path.join(out, "revenue_alerts")
-    publish(A.revenue_alerts(A.trailing_revenue_scores(daily)), alerts_path)
-    return _read(spark, alerts_path, A.ALERTS).orderBy(F.asc_nulls_last("z_score"), "date", "channel")
+    publish(A.revenue_alerts(A.trailing_revenue_scores(read_typed(spark, daily_path, A.DAILY_REVENUE))), alerts_path)
+    return read_typed(spark, alerts_path, A.ALERTS).orderBy(F.asc_nulls_last("z_score"), "date", "channel")
 
 
 def anomaly_drilldown(spark: SparkSession, feeds: str, warehouse: str | None = None) -> DataFrame:
     """First day whose total platform revenue dropped, traced to the channels whose CVR moved."""
     out = _folder(spark, warehouse, "anomaly_drilldown")
-    w = Warehouse(spark, feeds)
-    ads_path = publish_loaded(L.load_ad_performance(w.raw("fact_ad_performance")), out, "ad_performance", "date", "perf_id")
-    ads = read_live(spark, ads_path, FEEDS["fact_ad_performance"], "perf_id")
-    publish(A.channel_day_metrics(ads), os.path.join(out, "channel_day_panel"), "date", "channel")
-    panel = _read(spark, os.path.join(out, "channel_day_panel"), A.PANEL)
+    ads = load_ads(spark, feeds, out)
+    publish(A.channel_day_metrics(ads), os.path.join(out, "channel_day_panel"), "date")
+    panel = read_typed(spark, os.path.join(out, "channel_day_panel"), A.PANEL)
     publish(A.rolling_anomalies(A.daily_totals(panel)), os.path.join(out, "scored_daily_totals"))
-    scored = _read(spark, os.path.join(out, "scored_daily_totals"), A.ROLLING)
+    scored = read_typed(spark, os.path.join(out, "scored_daily_totals"), A.ROLLING)
     path = os.path.join(out, "channel_isolation")
     publish(A.isolate_channels(panel, A.first_anomaly(scored)), path)
-    return _read(spark, path, A.ISOLATION)
+    return read_typed(spark, path, A.ISOLATION)
 
 
 EXPERIMENT_REPORT = (
@@ -150,10 +159,10 @@ def experiment_audit_report(spark: SparkSession, feeds: str, warehouse: str | No
     """Audit every experiment of the exposure log and publish arms and verdicts."""
     out = _folder(spark, warehouse, "experiment_audit_report")
     w = Warehouse(spark, feeds)
-    path = publish_loaded(L.load_exposures(w.raw("exposures")), out, "exposures", "experiment_id", "exposure_id")
-    exposures = read_live(spark, path, FEEDS["exposures"], "exposure_id")
+    path = add_new(L.load_exposures(w.raw("exposures")), out, "exposures", "exposure_id", "experiment_id")
+    exposures = read_typed(spark, path, FEEDS["exposures"])
     publish(E.experiment_arms(exposures), os.path.join(out, "experiment_arms"))
-    arms = _read(spark, os.path.join(out, "experiment_arms"), E.ARMS)
+    arms = read_typed(spark, os.path.join(out, "experiment_arms"), E.ARMS)
     z = E.conversion_ztest(arms)
     srm = E.sample_ratio_check(arms)
     power = E.power_audit(z, arms)
@@ -168,7 +177,7 @@ def experiment_audit_report(spark: SparkSession, feeds: str, warehouse: str | No
     )
     path = os.path.join(out, "experiment_audit")
     publish(conform(report, EXPERIMENT_REPORT), path)
-    return _read(spark, path, EXPERIMENT_REPORT)
+    return read_typed(spark, path, EXPERIMENT_REPORT)
 
 
 REALLOCATION = (
@@ -182,14 +191,14 @@ def budget_reallocation(spark: SparkSession, feeds: str, warehouse: str | None =
     out = _folder(spark, warehouse, "budget_reallocation")
     w = Warehouse(spark, feeds)
     path = publish_loaded(
-        L.load_portfolios(w.raw("portfolio_channels"), w.raw("portfolio_budgets")), out, "portfolios", None, "portfolio_id"
+        L.load_portfolios(w.raw("portfolio_channels"), w.raw("portfolio_budgets")), out, "portfolios"
     )
-    portfolios = _read(spark, path, FEEDS["portfolio_channels"] + ", budget double")
+    portfolios = read_typed(spark, path, FEEDS["portfolio_channels"] + ", budget double")
     publish(B.allocate_budget(portfolios), os.path.join(out, "allocation"))
-    allocation = _read(spark, os.path.join(out, "allocation"), B.ALLOCATION)
+    allocation = read_typed(spark, os.path.join(out, "allocation"), B.ALLOCATION)
     summary = B.reallocation_summary(allocation, portfolios)
     publish(summary, os.path.join(out, "reallocation_summary"))
-    summary = _read(spark, os.path.join(out, "reallocation_summary"), B.SUMMARY)
+    summary = read_typed(spark, os.path.join(out, "reallocation_summary"), B.SUMMARY)
     marginal = B.marginal_roas(allocation, portfolios)
     report = (
         allocation.select("portfolio_id", "channel", "status")
@@ -204,14 +213,14 @@ def attribution_report(spark: SparkSession, feeds: str, warehouse: str | None =
     """Last-click against holdout incrementality per channel; publishes per-test results."""
     out = _folder(spark, warehouse, "attribution_report")
     w = Warehouse(spark, feeds)
-    orders = read_orders(spark, publish_loaded(L.load_orders(w.raw("fact_orders")), out, "orders", "order_date", "order_id"))
-    holdout_path = publish_loaded(L.load_geo_holdout(w.raw("geo_holdout")), out, "geo_holdout", None, "test_id")
-    holdout = _read(spark, holdout_path, FEEDS["geo_holdout"])
+    orders = load_order_table(spark, feeds, out)
+    holdout_path = publish_loaded(L.load_geo_holdout(w.raw("geo_holdout")), out, "geo_holdout")
+    holdout = read_typed(spark, holdout_path, FEEDS["geo_holdout"])
     publish(T.holdout_incrementality(holdout), os.path.join(out, "incrementality"))
-    inc = _read(spark, os.path.join(out, "incrementality"), T.INCREMENTALITY)
+    inc = read_typed(spark, os.path.join(out, "incrementality"), T.INCREMENTALITY)
     path = os.path.join(out, "attribution_comparison")
     publish(T.attribution_comparison(T.last_click_share(orders, period), inc), path)
-    return _read(spark, path, T.COMPARISON)
+    return read_typed(spark, path, T.COMPARISON)
 
 
 HOLDOUT_ALLOCATION = (
@@ -232,12 +241,12 @@ def holdout_to_allocation(spark: SparkSession, feeds: str, warehouse: str | None
     measured = T.channel_incrementality(T.holdout_incrementality(w.holdout))
     calibrated = B.calibrate_response(w.portfolios, measured)
     publish(calibrated, os.path.join(out, "calibrated_portfolios"))
-    portfolios = _read(spark, os.path.join(out, "calibrated_portfolios"), B.CALIBRATED)
+    portfolios = read_typed(spark, os.path.join(out, "calibrated_portfolios"), B.CALIBRATED)
     allocation = B.allocate_budget(portfolios)
     report = portfolios.join(allocation, ["portfolio_id", "channel"])
     path = os.path.join(out, "calibrated_allocation")
     publish(conform(report, HOLDOUT_ALLOCATION), path)
-    return _read(spark, path, HOLDOUT_ALLOCATION)
+    return read_typed(spark, path, HOLDOUT_ALLOCATION)
 
 
 def merge_late_orders(
@@ -252,7 +261,7 @@ def merge_late_orders(
     raw = Warehouse(spark, feeds).raw("fact_orders")
     table = os.path.join(out, "orders")
     early = L.load_orders(raw.filter(F.col("loaded_at") <= F.lit(cutoff)))
-    publish_loaded(early, out, "orders", "order_date", "order_id")
+    publish_loaded(early, out, "orders", "order_date")
     bad, _ = merge_orders(spark, table, raw.filter(F.col("loaded_at") > F.lit(cutoff)))
     publish(bad, os.path.join(out, "late_orders_quarantine"))
     return read_orders(spark, table)
@@ -262,11 +271,11 @@ def multi_touch_attribution(spark: SparkSession, feeds: str, warehouse: str | No
     """Credit every order's revenue to the channels on its path; publishes the paths and the credits."""
     out = _folder(spark, warehouse, "multi_touch_attribution")
     w = Warehouse(spark, feeds)
-    orders = read_orders(spark, publish_loaded(L.load_orders(w.raw("fact_orders")), out, "orders", "order_date", "order_id"))
+    orders = load_order_table(spark, feeds, out)
     publish(J.order_paths(w.touches, orders), os.path.join(out, "order_paths"))
     path = os.path.join(out, "channel_credits")
-    publish(J.path_credits(_read(spark, os.path.join(out, "order_paths"), J.PATHS)), path)
-    return _read(spark, path, J.CREDITS)
+    publish(J.path_credits(read_typed(spark, os.path.join(out, "order_paths"), J.PATHS)), path)
+    return read_typed(spark, path, J.CREDITS)
 
 
 def customer_payback_report(spark: SparkSession, feeds: str, warehouse: str | None = None) -> DataFrame:
@@ -274,20 +283,19 @@ def customer_payback_report(spark: SparkSession, feeds: str, warehouse: str | No
     out = _folder(spark, warehouse, "customer_payback_report")
     ads, orders = load_facts(spark, feeds, out)
     loaded = L.load_customers(Warehouse(spark, feeds).raw("dim_customers"))
-    customers = _read(spark, publish_loaded(loaded, out, "customers", None, "customer_id"), FEEDS["dim_customers"])
+    customers = read_typed(spark, publish_loaded(loaded, out, "customers"), FEEDS["dim_customers"])
     path = os.path.join(out, "customer_payback")
     publish(C.customer_payback(orders, customers, ads), path)
-    return _read(spark, path, C.PAYBACK)
+    return read_typed(spark, path, C.PAYBACK)
 
 
 def anomaly_campaign_trace(spark: SparkSession, feeds: str, warehouse: str | None = None) -> DataFrame:
     """Trace every flagged revenue drop to its campaigns; publishes the campaign panel, the scores and the trace."""
     out = _folder(spark, warehouse, "anomaly_campaign_trace")
-    loaded = L.load_ad_performance(Warehouse(spark, feeds).raw("fact_ad_performance"))
-    ads = read_live(spark, publish_loaded(loaded, out, "ad_performance", "date", "perf_id"), FEEDS["fact_ad_performance"], "perf_id")
+    ads = load_ads(spark, feeds, out)
     publish(A.campaign_day_metrics(ads), os.path.join(out, "campaign_day_panel"))
     publish(A.channel_rolling_anomalies(A.channel_day_metrics(ads)), os.path.join(out, "scored_channel_days"))
-    panel = _read(spark, os.path.join(out, "campaign_day_panel"), A.CAMPAIGN_PANEL)
+    panel = read_typed(spark, os.path.join(out, "campaign_day_panel"), A.CAMPAIGN_PANEL)
     path = os.path.join(out, "campaign_trace")
-    publish(A.anomaly_campaign_trace(panel, _read(spark, os.path.join(out, "scored_channel_days"), A.CHANNEL_ROLLING)), path)
-    return _read(spark, path, A.TRACE)
+    publish(A.anomaly_campaign_trace(panel, read_typed(spark, os.path.join(out, "scored_channel_days"), A.CHANNEL_ROLLING)), path)
+    return read_typed(spark, path, A.TRACE)

@@ -185,27 +185,25 @@ def load_geo_holdout(raw: DataFrame) -> Loaded:
     return Loaded(one_per_key(valid, ["test_id", "geo_id"], cols), bad)
 
 
-def load_portfolios(channels_raw: DataFrame, budgets_raw: DataFrame) -> Loaded:
-    """Allocation inputs: channel curves joined to the portfolio's single agreed budget.
+def portfolio_channels(raw: DataFrame) -> DataFrame:
+    """Channel curves, one row per portfolio and channel; invalid ones are kept, as the allocator reports them with a status."""
+    return one_per_key(raw, ["portfolio_id", "channel"], column_names(FEEDS["portfolio_channels"]))
 
-    Invalid curves are kept on purpose; the allocator reports them with a status.
-    """
-    ch_cols = column_names(FEEDS["portfolio_channels"])
-    channels = one_per_key(channels_raw, ["portfolio_id", "channel"], ch_cols)
-    budgets = budgets_raw.dropDuplicates()
-    per_portfolio = budgets.groupBy("portfolio_id").agg(
-        F.min("budget").alias("lo"), F.max("budget").alias("hi")
-    )
-    agreed = per_portfolio.select(
-        "portfolio_id", F.when(F.col("lo") == F.col("hi"), F.col("lo")).alias("budget")
-    )
+
+def agreed_budgets(raw: DataFrame) -> Loaded:
+    """The budget of each portfolio, null if it has several; these are quarantined."""
+    budgets = raw.dropDuplicates()
+    per_portfolio = budgets.groupBy("portfolio_id").agg(F.min("budget").alias("lo"), F.max("budget").alias("hi"))
+    agreed = per_portfolio.select("portfolio_id", F.when(F.col("lo") == F.col("hi"), F.col("lo")).alias("budget"))
     conflicting = per_portfolio.filter(F.col("lo") != F.col("hi")).select("portfolio_id")
-    quarantine = (
-        budgets.join(conflicting, "portfolio_id", "left_semi")
-        .withColumns({"rule": F.lit("duplicate_key"), "column": F.lit("portfolio_id")})
-    )
-    table = channels.join(agreed, "portfolio_id", "left").select(*ch_cols, "budget")
-    return Loaded(table, quarantine)
+    rule = {"rule": F.lit("duplicate_key"), "column": F.lit("portfolio_id")}
+    return Loaded(agreed, budgets.join(conflicting, "portfolio_id", "left_semi").withColumns(rule))
+
+
+def load_portfolios(channels_raw: DataFrame, budgets_raw: DataFrame) -> Loaded:
+    """Allocation inputs: channel curves joined to the portfolio's single agreed budget."""
+    channels, budgets = portfolio_channels(channels_raw), agreed_budgets(budgets_raw)
+    return Loaded(channels.join(budgets.table, "portfolio_id", "left").select(*channels.columns, "budget"), budgets.quarantine)
 
 
 def load_touchpoints(raw: DataFrame) -> DataFrame:

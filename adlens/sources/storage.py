@@ -48,11 +48,11 @@ def default_warehouse(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "adlens-tables", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite a table; with ``partition_by`` only the produced partitions are replaced."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, whole: bool = False) -> None:
+    """Overwrite a table; with ``partition_by`` only the produced partitions are replaced, unless ``df`` is the ``whole`` table."""
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static" if whole else "dynamic")
     writer.save(path)
 
 

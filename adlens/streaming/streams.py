@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from adlens.functions import as_count_decimal, conform, dec_ratio, norm
 from adlens.operators import anomalies as A
 from adlens.operators import experiments as E
-from adlens.plans.tables import merge_orders, publish, read_live, read_orders, with_markers
+from adlens.plans.tables import merge_orders, noted_days, publish, read_orders, read_typed, replace_partitions, strike_days
 from adlens.sources import loaders as L
 from adlens.sources.schemas import ARMS, FEEDS
 from adlens.sources.storage import default_warehouse, read_table, table_exists, write_table
@@ -70,7 +70,7 @@ def upsert_partitions(
     existing = conform(read_table(spark, path, ddl), ddl)
     parts = changes.select(partition_col).distinct()
     kept = existing.join(parts, partition_col, "left_semi").join(changes.select(*key), key, "left_anti")
-    publish(kept.unionByName(changes).checkpoint(), path, partition_col)
+    replace_partitions(kept.unionByName(changes).checkpoint(), path, partition_col, parts)
 
 
 def _paths(spark: SparkSession, warehouse: str | None, job: str) -> tuple[str, str]:
@@ -102,17 +102,26 @@ def _timely(batch: DataFrame, lateness_days: int) -> DataFrame:
     return batch.filter(F.col("order_date").isNull() | (F.col("loaded_at") <= limit))
 
 
-def _refresh_days(spark: SparkSession, orders_table: str, dates: DataFrame, daily_table: str) -> None:
-    orders = read_orders(spark, orders_table).join(dates, "order_date", "left_semi")
+def _merge_and_refresh(spark: SparkSession, batch: DataFrame, out: str) -> str:
+    """Merge orders into the order table and recompute the days that changed; return the channel-day table's path.
+
+    Days noted by a batch that stopped before it refreshed them are caught up with.
+    """
+    orders_table, daily_table, journal = (os.path.join(out, name) for name in ("orders", "daily_channel_revenue", "_days_to_refresh"))
+    merge_orders(spark, orders_table, batch, journal)
+    noted = noted_days(spark, journal)
+    days = [row.day for row in noted.collect()]  # at most one for each day of the table
+    orders = read_orders(spark, orders_table).filter(F.col("order_date").isin(days))
     daily = orders.groupBy(F.col("order_date").alias("date"), F.col("attributed_channel").alias("channel")).agg(
         F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
-    emptied = dates.select(F.col("order_date").alias("date"))
-    publish(with_markers(conform(daily, DAILY_ORDERS), emptied, "date"), daily_table, "date", "channel")
-
-
-def _read_daily(spark: SparkSession, daily_table: str) -> DataFrame:
-    return read_live(spark, daily_table, DAILY_ORDERS, "orders")
+    daily = conform(daily, DAILY_ORDERS).checkpoint()
+    if table_exists(spark, daily_table):
+        replace_partitions(daily, daily_table, "date", noted.toDF("date"))
+    else:
+        publish(daily, daily_table, "date")
+    strike_days(spark, journal)
+    return daily_table
 
 
 def stream_daily_channel_revenue(
@@ -126,14 +135,12 @@ def stream_daily_channel_revenue(
     predecessor's contribution, and only the days it touches are recomputed.
     """
     out, checkpoint = _paths(spark, warehouse, "stream_daily_channel_revenue")
-    orders_table, daily_table = os.path.join(out, "orders"), os.path.join(out, "daily_channel_revenue")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _, dates = merge_orders(spark, orders_table, _timely(batch, lateness_days))
-        _refresh_days(spark, orders_table, dates, daily_table)
+        _merge_and_refresh(spark, _timely(batch, lateness_days), out)
 
     run(read_landing(spark, "fact_orders", landing, files_per_batch), handle, checkpoint)
-    return _read_daily(spark, daily_table)
+    return read_typed(spark, os.path.join(out, "daily_channel_revenue"), DAILY_ORDERS)
 
 
 def stream_revenue_alerts(
@@ -147,13 +154,10 @@ def stream_revenue_alerts(
     size), so an alert that a late order invalidates disappears and none repeats.
     """
     out, checkpoint = _paths(spark, warehouse, "stream_revenue_alerts")
-    orders_table, daily_table = os.path.join(out, "orders"), os.path.join(out, "daily_channel_revenue")
     alerts_table = os.path.join(out, "revenue_alerts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _, dates = merge_orders(spark, orders_table, _timely(batch, lateness_days))
-        _refresh_days(spark, orders_table, dates, daily_table)
-        daily = _read_daily(spark, daily_table)
+        daily = read_typed(spark, _merge_and_refresh(spark, _timely(batch, lateness_days), out), DAILY_ORDERS)
         alerts = A.revenue_alerts(A.trailing_revenue_scores(daily)).checkpoint()
         publish(alerts, alerts_table)
 

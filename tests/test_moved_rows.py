@@ -2,9 +2,12 @@
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
-from adlens.operators import anomalies, budget, reporting
+import pytest
+
+from adlens.operators import anomalies, attribution, budget, reporting
 from adlens.plans import batch, jobs
 from adlens.sources.schemas import FEEDS
 from adlens.streaming import streams
@@ -55,6 +58,39 @@ def test_very_unequal_curves_spend_the_whole_budget(spark):
     assert {r.channel: round(r.optimal_spend, 6) for r in budget.allocate_budget(df).collect()} == {"a": 100.0, "b": 500.0}
 
 
+def test_curves_of_any_ratio_spend_the_budget(spark):
+    rng = random.Random(4)
+    rows = []
+    for p in range(200):
+        channels = [(10 ** rng.uniform(0, 9), lo := rng.choice([0.0, rng.uniform(0, 50)]), lo + rng.uniform(1, 1000)) for _ in range(rng.randint(2, 7))]
+        least, most = sum(c[1] for c in channels), sum(c[2] for c in channels)
+        rows += [(f"p{p}", f"c{i}", a, 1.0, lo, hi, None, least + (most - least) * (p % 10 + 0.5) / 10) for i, (a, lo, hi) in enumerate(channels)]
+    rows += [("big", "a", 1e9, 1.0, 0.0, 500.0, None, 600.0), ("big", "b", 1.0, 1.0, 0.0, 600.0, None, 600.0)]
+    df = spark.createDataFrame(rows, "portfolio_id string, channel string, iroas double, scale double, min_spend double, max_spend double, current_spend double, budget double")
+    found = {(r.portfolio_id, r.channel): r.optimal_spend for r in budget.allocate_budget(df).collect()}
+    by_portfolio = {}
+    for p, c, a, _, lo, hi, _, total in rows:
+        by_portfolio.setdefault((p, total), []).append((c, a, lo, hi))
+    for (p, total), channels in by_portfolio.items():
+        low, high = 0.0, 1e6
+        for _ in range(300):
+            level = (low + high) / 2
+            spent = sum(min(max((a / min(x[1] for x in channels)) ** 2 * level, lo), hi) for _, a, lo, hi in channels)
+            low, high = (level, high) if spent < total else (low, level)
+        assert sum(found[p, c] for c, *_ in channels) == pytest.approx(total, rel=1e-6)
+        for c, a, lo, hi in channels:
+            assert found[p, c] == pytest.approx(min(max((a / min(x[1] for x in channels)) ** 2 * low, lo), hi), rel=1e-5, abs=1e-5)
+
+
+def test_sums_over_no_rows_are_zero(feed):
+    returning = [("a", dt.date(2024, 10, 1), "c1", Decimal("10.00"), "meta", None, False, "shoes", 7, dt.datetime(2024, 10, 2))]
+    mix = reporting.cohort_monthly_mix(feed("fact_ad_performance", [delivery(1, 1, "5.00")]), feed("fact_orders", returning)).first()
+    assert (mix.new_orders, mix.new_revenue, mix.new_customer_cpa) == (0, 0, None)
+    geo = ("T1", "meta", "g1", False, 10, Decimal(5), Decimal(1), dt.date(2024, 10, 1), dt.date(2024, 10, 2))
+    test = attribution.holdout_incrementality(feed("geo_holdout", [geo])).first()
+    assert (test.exposed_users, test.holdout_users, test.holdout_rpu, test.iroas) == (10, 0, None, None)
+
+
 def test_scores_are_rounded_once(spark):
     days = [(dt.date(2024, 10, d), "meta", Decimal(r), 1) for d, r in ((1, "0.00"), (2, "282.86"), (3, "342.44"))]
     rows = anomalies.trailing_revenue_scores(spark.createDataFrame(days, "date date, channel string, revenue decimal(20,2), orders bigint")).collect()
@@ -65,3 +101,65 @@ def test_scores_are_rounded_once(spark):
 
 def test_business_change_has_four_rows_without_data(spark, feed):
     assert reporting.business_kpi_change(feed("fact_ad_performance", []), feed("fact_orders", [])).count() == 4
+
+
+def delivery(perf_id, day, spend):
+    return (perf_id, dt.date(2024, 10, day), "C1", "meta", 10, 1, Decimal(spend), 9, Decimal("1.10"), 1, Decimal("9.00"), dt.datetime(2024, 10, day))
+
+
+def plain(spark, path):
+    """A table's rows as any Parquet reader sees them."""
+    return sorted(map(str, spark.read.parquet(path).collect()))
+
+
+def test_feeds_with_only_new_rows_keep_the_earlier_ones(spark, scratch):
+    first, second, out = (os.path.join(scratch, x) for x in ("first", "second", "out"))
+    campaign = lambda key, status, day: (key, "name", "meta", "conversion", "brand", dt.date(2024, 1, 1), status, dt.datetime(2024, 10, day))
+    shown = lambda key: (key, "007", key, "control", dt.datetime(2024, 10, 1), True, Decimal("1.00"))
+    for folder, orders, ads, campaigns, exposures in (
+        (first, [order("a", 1, "10.00", 2), order("b", 5, "7.00", 5)], [delivery(1, 1, "5.00")], [campaign("C1", "active", 1), campaign("C2", "active", 1)], [shown(1)]),
+        (second, [order("a", 3, "9.00", 4), order("c", 5, "1.00", 6)], [delivery(1, 1, "5.00"), delivery(2, 2, "6.00")], [campaign("C1", "paused", 2)], [shown(1), shown(2)]),
+    ):
+        for name, rows in (("fact_orders", orders), ("fact_ad_performance", ads), ("dim_campaigns", campaigns), ("exposures", exposures)):
+            put(spark, folder, name, rows)
+    load = lambda folder: [f(spark, folder, out) for f in (batch.load_orders, batch.load_ad_performance, batch.load_campaigns, batch.load_exposures)]
+    load(first)
+    orders, ads, campaigns, exposures = load(second)
+    assert ids(orders) == [("a", 3), ("b", 5), ("c", 5)]
+    assert sorted(r.perf_id for r in ads.collect()) == [1, 2]
+    assert sorted((r.campaign_id, r.status) for r in campaigns.collect()) == [("C1", "paused"), ("C2", "active")]
+    assert sorted((r.exposure_id, r.experiment_id) for r in exposures.collect()) == [(1, "007"), (2, "007")]
+    before = [plain(spark, f"{out}/{t}") for t in ("orders", "ad_performance", "campaigns", "exposures")]
+    assert [len(rows) for rows in before] == [3, 2, 2, 2]  # no row stands for an emptied day
+    for folder in (second, first):  # neither a rerun nor an older feed changes anything
+        load(folder)
+        assert [plain(spark, f"{out}/{t}") for t in ("orders", "ad_performance", "campaigns", "exposures")] == before
+
+
+def test_a_month_that_all_orders_leave_is_empty_in_every_report(spark, scratch):
+    feeds, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    moved = lambda month, loaded: ("a", dt.date(2024, month, 20), "c1", Decimal("10.00"), "meta", "C1", True, "shoes", 7, dt.datetime(2024, 11, loaded))
+    put(spark, feeds, "fact_orders", [moved(9, 1)])
+    put(spark, feeds, "fact_ad_performance", [delivery(1, 1, "5.00")])
+    put(spark, feeds, "dim_campaigns", [("C1", "name", "meta", "conversion", "brand", dt.date(2024, 1, 1), "active", dt.datetime(2024, 10, 1))])
+    reports = (jobs.monthly_channel_report, jobs.cohort_report, jobs.campaign_health_report, jobs.daily_revenue_monitor)
+    for report in reports:
+        report(spark, feeds, out)
+    put(spark, feeds, "fact_orders", [moved(10, 2)])
+    for report in reports:
+        report(spark, feeds, out)
+    revenue = {(str(r.month), r.channel): r.total_revenue for r in spark.read.parquet(f"{out}/channel_kpis").collect()}
+    assert revenue == {("2024-10-01", "meta"): Decimal("10.00")}
+    assert [str(r.month) for r in spark.read.parquet(f"{out}/cohort_mix").collect()] == ["2024-10-01"]
+    assert [str(r.date) for r in spark.read.parquet(f"{out}/daily_channel_revenue").collect()] == ["2024-10-20"]
+
+
+def test_a_job_that_stopped_before_its_refresh_catches_up(spark, scratch):
+    feeds, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    put(spark, feeds, "fact_orders", [order("a", 1, "10.00", 2)])
+    put(spark, feeds, "fact_ad_performance", [delivery(1, 1, "5.00")])
+    jobs.daily_revenue_monitor(spark, feeds, out)
+    put(spark, feeds, "fact_orders", [order("a", 3, "10.00", 4)])
+    jobs.load_facts(spark, feeds, out)  # stops here
+    jobs.daily_revenue_monitor(spark, feeds, out)
+    assert [str(r.date) for r in spark.read.parquet(f"{out}/daily_channel_revenue").collect()] == ["2024-10-03"]
