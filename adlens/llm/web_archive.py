@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.llm.tables import sent_if_small, written
+
 VERSION = "WARC/1.1"
 BREAK = "\r\n\r\n"
 SEGMENT_BYTES = 64 * 1024
@@ -50,6 +52,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     rows = pages.select(F.col(id_col).alias("id"), F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), "[\\r\\n]", "%0A").alias("url"), text.alias("html"))
     rows = rows.withColumn("digest", base32_sha1(F.encode("html", "utf-8"))).withColumn("size", F.octet_length("html"))
     groups = rows.where(F.col("size") >= revisit_from).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    groups = sent_if_small(written(groups))  # else the join would shuffle every payload
     rows = rows.join(groups, "digest", "left").withColumn("again", F.coalesce(F.col("id") > F.col("first"), F.lit(False)))
 
     rows = rows.withColumn("record", F.uuid()).withColumn("parts", F.when(F.col("again"), F.array(F.encode(F.lit(""), "utf-8"))).otherwise(_segments(F.col("html"), segment_bytes)))
