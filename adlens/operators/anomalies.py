@@ -70,6 +70,13 @@ def daily_spend(ads: DataFrame) -> DataFrame:
     return ads.groupBy("date", "channel").agg(F.sum("spend").alias("spend"))
 
 
+def channel_sales(orders: DataFrame) -> DataFrame:
+    """Order revenue and count per (order date, attributed channel); unattributed orders have a NULL channel."""
+    return orders.groupBy(F.col("order_date").alias("date"), F.col("attributed_channel").alias("channel")).agg(
+        F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders")
+    )
+
+
 def daily_channel_revenue(orders: DataFrame, ads: DataFrame) -> DataFrame:
     """Order revenue and count per (order date, attributed channel), with that day's spend.
 
@@ -77,41 +84,32 @@ def daily_channel_revenue(orders: DataFrame, ads: DataFrame) -> DataFrame:
     NULL-channel series without spend.  Spend is aggregated to channel-day before the
     join, so it is counted once per day however many orders there are.
     """
-    sales = orders.groupBy(F.col("order_date").alias("date"), F.col("attributed_channel").alias("channel")).agg(
-        F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders")
-    )
-    return conform(sales.join(daily_spend(ads), ["date", "channel"], "left"), DAILY_REVENUE)
+    return conform(channel_sales(orders).join(daily_spend(ads), ["date", "channel"], "left"), DAILY_REVENUE)
 
 
-def daily_channel_revenue_filled(orders: DataFrame, ads: DataFrame) -> DataFrame:
-    """Dense channel-day revenue: every date between the first and last order, per channel.
+def fill_calendar(sales: DataFrame) -> DataFrame:
+    """Every date between the first and last order for every channel; days without orders have revenue and orders 0.
 
-    The calendar is generated per channel with ``sequence`` between two scalar
-    subqueries (the first and last order date), so no cross join is built; missing
-    days get revenue and orders 0.  Fed to :func:`trailing_revenue_scores`, its frame is seven calendar days.
+    ``sales`` holds the rows of :func:`channel_sales`.  It is read several times, so pass a checkpointed one.  The
+    calendar is generated per channel with ``sequence`` between two scalar subqueries, so no cross join is built.
     """
-    first_day = orders.select(F.min("order_date")).scalar()
-    last_day = orders.select(F.max("order_date")).scalar()
-    channels = orders.filter(F.col("attributed_channel").isNotNull()).select(
-        F.col("attributed_channel").alias("channel")
-    ).distinct()
-    grid = channels.select("channel", F.explode(F.sequence(first_day, last_day)).alias("date"))
-    sales = (
-        orders.filter(F.col("attributed_channel").isNotNull())
-        .groupBy(F.col("order_date").alias("date"), F.col("attributed_channel").alias("channel"))
-        .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders"))
-    )
-    out = (
-        grid.join(sales, ["date", "channel"], "left")
-        .join(daily_spend(ads), ["date", "channel"], "left")
-        .withColumns(
-            {
-                "revenue": F.coalesce("revenue", F.lit(0).cast("decimal(20,2)")),
-                "orders": F.coalesce("orders", F.lit(0).cast("bigint")),
-            }
-        )
+    first_day, last_day = (sales.select(end("date")).scalar() for end in (F.min, F.max))
+    attributed = sales.filter(F.col("channel").isNotNull())
+    grid = attributed.select("channel").distinct().select("channel", F.explode(F.sequence(first_day, last_day)).alias("date"))
+    return grid.join(attributed, ["date", "channel"], "left").withColumns(
+        {
+            "revenue": F.coalesce("revenue", F.lit(0).cast("decimal(20,2)")),
+            "orders": F.coalesce("orders", F.lit(0).cast("bigint")),
+        }
     )
-    return conform(out, DAILY_REVENUE)
+
+
+def daily_channel_revenue_filled(sales: DataFrame, ads: DataFrame) -> DataFrame:
+    """Dense channel-day revenue with spend, from the rows of :func:`channel_sales`.
+
+    Fed to :func:`trailing_revenue_scores`, its frame is seven calendar days.
+    """
+    return conform(fill_calendar(sales).join(daily_spend(ads), ["date", "channel"], "left"), DAILY_REVENUE)
 
 
 def trailing_revenue_scores(daily: DataFrame, window: int = 7) -> DataFrame:

@@ -53,29 +53,37 @@ def holdout_incrementality(holdout: DataFrame) -> DataFrame:
         F.sum(F.when(held, F.col("revenue"))).cast("double").alias("holdout_revenue"),
         F.sum(F.when(exposed, F.col("spend"))).cast("double").alias("spend"),
     )
-    out = per_test.withColumns(
+    return conform(with_returns(per_test), INCREMENTALITY)
+
+
+def with_returns(sums: DataFrame) -> DataFrame:
+    """Add lift, incremental revenue and iROAS to rows that hold the users and revenue of both sides, and the spend."""
+    out = sums.withColumns(
         {
             "exposed_rpu": F.try_divide("exposed_revenue", F.col("exposed_users").cast("double")),
             "holdout_rpu": F.try_divide("holdout_revenue", F.col("holdout_users").cast("double")),
         }
     ).withColumn("lift_per_user", F.col("exposed_rpu") - F.col("holdout_rpu"))
-    out = out.withColumn("incremental_revenue", F.col("lift_per_user") * F.col("exposed_users")).withColumn(
+    return out.withColumn("incremental_revenue", F.col("lift_per_user") * F.col("exposed_users")).withColumn(
         "iroas", F.try_divide("incremental_revenue", "spend")
     )
-    return conform(out, INCREMENTALITY)
 
 
 def pre_period_geos(holdout: DataFrame, geo_days: DataFrame) -> DataFrame:
     """Users and revenue of every geo of every test over the days before the test; null for a geo without such days.
 
-    Days without revenue or with a negative number of users are left out.
+    Days without revenue or with a negative number of users are left out.  ``test_users`` and ``test_revenue``
+    are the geo's figures in the test itself.
     """
     days = geo_days.filter(F.col("revenue").isNotNull() & (F.col("users") >= 0)).select("geo_id", "date", F.col("users").alias("day_users"), F.col("revenue").alias("day_revenue"))
     before = (holdout["geo_id"] == days["geo_id"]) & (days["date"] < holdout["start_date"])
     return (
         holdout.join(days, before, "left")
         .groupBy("test_id", "channel", holdout["geo_id"], "is_holdout")
-        .agg(F.sum("day_users").alias("users"), F.sum("day_revenue").cast("double").alias("revenue"))
+        .agg(
+            F.sum("day_users").alias("users"), F.sum("day_revenue").cast("double").alias("revenue"),
+            F.any_value(holdout["users"]).alias("test_users"), F.any_value(holdout["revenue"]).cast("double").alias("test_revenue"),
+        )
     )
 
 

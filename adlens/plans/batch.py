@@ -16,8 +16,10 @@ from adlens.operators import attribution as T
 from adlens.operators import audits as Q
 from adlens.operators import budget as B
 from adlens.operators import experiments as E
+from adlens.operators import geo_tests as G
 from adlens.operators import journeys as J
 from adlens.operators import reporting as R
+from adlens.operators import series as S
 from adlens.plans.jobs import load_order_table
 from adlens.plans.tables import add_new, publish_loaded, upsert_campaigns
 from adlens.sources import loaders as L
@@ -172,7 +174,11 @@ def daily_channel_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_channel_revenue_filled(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, folder)
-    return A.daily_channel_revenue_filled(w.orders, w.ads)
+    return A.daily_channel_revenue_filled(_shared(A.channel_sales(w.orders)), w.ads)
+
+
+def revenue_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return S.revenue_level_shifts(A.fill_calendar(_shared(A.channel_sales(Warehouse(spark, folder).orders))))
 
 
 def trailing_revenue_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,6 +304,15 @@ def holdout_pre_period_balance(spark: SparkSession, folder: str) -> DataFrame:
     return T.holdout_pre_period_balance(w.holdout, w.geo_days)
 
 
+def adjusted_holdout_lift(spark: SparkSession, folder: str) -> DataFrame:
+    w = Warehouse(spark, folder)
+    return G.adjusted_holdout_lift(w.holdout, w.geo_days)
+
+
+def iroas_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return G.iroas_intervals(_shared(Warehouse(spark, folder).holdout))
+
+
 def data_driven_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return J.data_driven_attribution(J.channel_transitions(Warehouse(spark, folder).touches))
 
@@ -342,6 +357,10 @@ def fit_response_curves(spark: SparkSession, folder: str) -> DataFrame:
     return B.fit_response_curves(_shared(daily_channel_revenue(spark, folder)))
 
 
+def carryover_response_curves(spark: SparkSession, folder: str) -> DataFrame:
+    return S.carryover_response_curves(daily_channel_revenue_filled(spark, folder))
+
+
 # Data-quality audits and profiles.
 
 def channel_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:

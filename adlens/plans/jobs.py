@@ -23,6 +23,8 @@ from adlens.operators import cohorts as C
 from adlens.operators import experiments as E
 from adlens.operators import journeys as J
 from adlens.operators import reporting as R
+from adlens.operators import restatements as H
+from adlens.operators import sequential as Q
 from adlens.plans.tables import (
     add_new, merge_orders, noted_days, note_days, publish, publish_loaded, quarantine, read_orders, read_typed, replace_partitions, strike_days, upsert_campaigns,
 )
@@ -299,3 +301,29 @@ def anomaly_campaign_trace(spark: SparkSession, feeds: str, warehouse: str | Non
     path = os.path.join(out, "campaign_trace")
     publish(A.anomaly_campaign_trace(panel, read_typed(spark, os.path.join(out, "scored_channel_days"), A.CHANNEL_ROLLING)), path)
     return read_typed(spark, path, A.TRACE)
+
+
+def experiment_sequential_report(spark: SparkSession, feeds: str, warehouse: str | None = None) -> DataFrame:
+    """Daily test results that may be looked at every day; publishes each visitor's entry and conversion, and the days."""
+    out = _folder(spark, warehouse, "experiment_sequential_report")
+    w = Warehouse(spark, feeds)
+    path = add_new(L.load_exposures(w.raw("exposures")), out, "exposures", "exposure_id", "experiment_id")
+    publish(Q.dated_units(read_typed(spark, path, FEEDS["exposures"]), w.conversions), os.path.join(out, "experiment_units"))
+    path = os.path.join(out, "sequential_results")
+    publish(Q.sequential_results(read_typed(spark, os.path.join(out, "experiment_units"), Q.UNITS)), path)
+    return read_typed(spark, path, Q.RESULTS)
+
+
+def kpi_restatements(spark: SparkSession, feeds: str, warehouse: str | None = None) -> DataFrame:
+    """Every month's channel KPIs as later reporting dates saw them; publishes them with the refused rows of both feeds."""
+    out = _folder(spark, warehouse, "kpi_restatements")
+    w = Warehouse(spark, feeds)
+    raw_orders, raw_ads = w.raw("fact_orders"), w.raw("fact_ad_performance")
+    versions, bad = L.split_invalid(raw_orders, L.order_checks())
+    quarantine(bad, out, "orders")
+    ads = L.load_ad_performance(raw_ads)
+    quarantine(ads.quarantine, out, "ad_performance")
+    path = os.path.join(out, "kpi_restatements")
+    arrivals = raw_orders.select("loaded_at").union(raw_ads.select("loaded_at"))
+    publish(H.kpi_restatements(versions, ads.table, arrivals), path)
+    return read_typed(spark, path, H.RESTATEMENTS)

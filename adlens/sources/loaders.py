@@ -214,3 +214,8 @@ def load_touchpoints(raw: DataFrame) -> DataFrame:
 def load_geo_days(raw: DataFrame) -> DataFrame:
     """Visitors and revenue, one row per geo and day."""
     return one_per_key(raw, ["geo_id", "date"], column_names(FEEDS["geo_daily_revenue"]))
+
+
+def load_conversions(raw: DataFrame) -> DataFrame:
+    """Purchases of site visitors, one row per conversion_id."""
+    return one_per_key(raw, ["conversion_id"], column_names(FEEDS["conversions"]))

@@ -45,6 +45,7 @@ FEEDS: dict[str, str] = {
     "portfolio_budgets": "portfolio_id string, budget double",
     "touchpoints": "touch_id bigint, journey_id bigint, touched_at timestamp_ntz, channel string, order_id string",
     "geo_daily_revenue": "geo_id string, date date, users bigint, revenue decimal(14,2)",
+    "conversions": "conversion_id bigint, unit_id bigint, converted_at timestamp_ntz, revenue decimal(10,2)",
 }
 
 # Warehouse keys of the five core tables.

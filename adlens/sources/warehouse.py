@@ -64,3 +64,7 @@ class Warehouse:
     @cached_property
     def geo_days(self) -> DataFrame:
         return loaders.load_geo_days(self.raw("geo_daily_revenue"))
+
+    @cached_property
+    def conversions(self) -> DataFrame:
+        return loaders.load_conversions(self.raw("conversions"))

@@ -128,7 +128,7 @@ def test_filled_calendar_includes_days_without_orders(feed):
         ("O3", START + dt.timedelta(days=4), "U", D("4.00"), None, None, True, None, 7, T0),
     ])).table
     ads = L.load_ad_performance(feed("fact_ad_performance", [ad(1, START, "meta", 1, 1, 1)])).table
-    out = A.daily_channel_revenue_filled(orders, ads).collect()
+    out = A.daily_channel_revenue_filled(A.channel_sales(orders), ads).collect()
     assert len(out) == 10
     meta = sorted((r.date.day, r.revenue, r.orders) for r in out if r.channel == "meta")
     assert meta[0] == (1, D("10.00"), 1) and meta[1] == (2, D("0.00"), 0)
