@@ -21,6 +21,7 @@ from adlens.operators import attribution as T
 from adlens.operators import budget as B
 from adlens.operators import cohorts as C
 from adlens.operators import experiments as E
+from adlens.operators import forecasts as V
 from adlens.operators import journeys as J
 from adlens.operators import reporting as R
 from adlens.operators import restatements as H
@@ -327,3 +328,12 @@ def kpi_restatements(spark: SparkSession, feeds: str, warehouse: str | None = No
     arrivals = raw_orders.select("loaded_at").union(raw_ads.select("loaded_at"))
     publish(H.kpi_restatements(versions, ads.table, arrivals), path)
     return read_typed(spark, path, H.RESTATEMENTS)
+
+
+def customer_value_forecast(spark: SparkSession, feeds: str, warehouse: str | None = None, cutoff="2024-11-01", days: int = 60) -> DataFrame:
+    """Forecast every customer's revenue after ``cutoff`` from the orders before it; publishes histories and forecasts."""
+    out = _folder(spark, warehouse, "customer_value_forecast")
+    publish(V.order_histories(load_order_table(spark, feeds, out), cutoff), os.path.join(out, "customer_histories"))
+    path = os.path.join(out, "customer_forecast")
+    publish(V.customer_value_forecast(read_typed(spark, os.path.join(out, "customer_histories"), V.HISTORIES), cutoff, days), path)
+    return read_typed(spark, path, V.FORECAST)
