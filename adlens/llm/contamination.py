@@ -19,6 +19,8 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW, GRAM = 13, 8
 #: Benchmark fingerprints that one pass over the documents sends to every executor.
 SENT_FINGERPRINTS = 200_000
+#: Bytes of benchmark text up to which its words are sent as well, to be compared with the documents.
+SENT_BYTES = 8_000_000
 
 
 def words(text: Column) -> Column:
@@ -50,31 +52,39 @@ def _short_grams(n: int) -> Column:
     return F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, F.lit(n))))
 
 
-def _found(docs: DataFrame, items: DataFrame) -> DataFrame:
+def _found(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """A row for each document with its ``n_words``, and one for each fingerprint that it shares with an item.
 
-    ``items`` has ``mark`` (a fingerprint), ``at`` (its place in the item), ``item`` and ``item_words``.
+    ``marks`` has ``mark`` (a fingerprint), ``number`` (of the item) and ``at`` (its place there).
     """
-    marks = docs.select("id", "text_key", F.size("words").alias("n_words"), F.explode(F.concat(F.array(F.lit(None).cast("long")), "kept")).alias("mark"))
-    found = marks.join(F.broadcast(items), "mark", "left").where("mark is null or item is not null")
-    return found.select("id", "text_key", F.when(F.col("mark").isNull(), F.col("n_words")).alias("n_words"), F.when(F.col("item").isNotNull(), F.struct("item", "item_words", "at", "mark")).alias("hit"))
+    own = docs.select("id", "text_key", F.size("words").alias("n_words"), F.explode(F.concat(F.array(F.lit(None).cast("long")), "kept")).alias("mark"))
+    found = own.join(F.broadcast(marks), "mark", "left").where("mark is null or number is not null")
+    return found.select("id", "text_key", F.when(F.col("mark").isNull(), F.col("n_words")).alias("n_words"), F.when(F.col("number").isNotNull(), F.struct("number", "at", "mark")).alias("hit"))
 
 
-def _extended(docs: DataFrame, hits: DataFrame, window: int, gram: int) -> DataFrame:
-    """``text_key``, ``covered`` (places of words in shared windows) and ``items`` of the texts in ``hits``."""
+def _extended(docs: DataFrame, hits: DataFrame, items: DataFrame, window: int, gram: int) -> DataFrame:
+    """``text_key``, ``covered`` (places of words in shared windows) and ``items`` of the texts in ``hits``.
+
+    Each place of a shared fingerprint is compared with the few item words around it, so the work grows with
+    the number of such places, however long a match is.
+    """
+    hits = hits.select("text_key", "hit.*").distinct().checkpoint()
+    keys = sent_if_small(hits.select("text_key").distinct().checkpoint())
+    texts = docs.join(keys, "text_key", "left_semi").dropDuplicates(["text_key"]).select("text_key", "words", "grams").checkpoint()
+    places = texts.select("text_key", F.posexplode("grams").alias("place", "mark")).join(sent_if_small(hits), ["text_key", "mark"])
+    first = F.greatest(F.col("at") - (window - gram), F.lit(0))
+    around = F.slice("item_words", first + 1, F.col("at") + window - first)
+    near = places.join(items.withColumnRenamed("words", "item_words"), "number").select("text_key", F.struct("item", (F.col("place") - F.col("at") + first).alias("start"), around.alias("around")).alias("hit"))
 
     def starts(hit):
-        places = F.filter(F.sequence(F.lit(0), F.size("grams") - 1), lambda i: F.get("grams", i) == hit["mark"])
-        around = F.sequence(F.greatest(hit["at"] - (window - gram), F.lit(0)), F.least(hit["at"], F.size(hit["item_words"]) - window))
-        same = lambda i, s: (i >= hit["at"] - s) & (F.slice("words", F.greatest(i - hit["at"] + s, F.lit(0)) + 1, F.lit(window)) == F.slice(hit["item_words"], s + 1, F.lit(window)))
-        return F.flatten(F.transform(places, lambda i: F.transform(F.filter(around, lambda s: same(i, s)), lambda s: i - hit["at"] + s)))
-
-    hits = hits.groupBy("text_key").agg(F.collect_set("hit").alias("hits"))
-    texts = docs.join(sent_if_small(hits.select("text_key").checkpoint()), "text_key", "left_semi").dropDuplicates(["text_key"])
-    each = texts.join(hits, "text_key").select("text_key", F.transform("hits", lambda h: F.struct(h["item"].alias("item"), starts(h).alias("starts"))).alias("hits"))
+        same = lambda k: (hit["start"] + k >= 0) & (F.slice("words", F.greatest(hit["start"] + k, F.lit(0)) + 1, F.lit(window)) == F.slice(hit["around"], k + 1, F.lit(window)))
+        return F.transform(F.filter(F.sequence(F.lit(0), F.size(hit["around"]) - window), same), lambda k: hit["start"] + k)
+
+    each = texts.select("text_key", "words").join(near.groupBy("text_key").agg(F.collect_list("hit").alias("hits")), "text_key")
+    each = each.select("text_key", F.transform("hits", lambda h: F.struct(h["item"].alias("item"), starts(h).alias("starts"))).alias("hits"))
     each = each.withColumn("hits", F.filter("hits", lambda h: F.size(h["starts"]) > 0))
-    places = F.array_distinct(F.flatten(F.col("hits.starts")))
-    return each.select("text_key", F.array_distinct(F.flatten(F.transform(places, lambda a: F.sequence(a, a + (window - 1))))).alias("covered"), F.array_distinct("hits.item").alias("items"))
+    shared = F.array_distinct(F.flatten(F.col("hits.starts")))
+    return each.select("text_key", F.array_distinct(F.flatten(F.transform(shared, lambda a: F.sequence(a, a + (window - 1))))).alias("covered"), F.array_distinct("hits.item").alias("items"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -86,23 +96,26 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     more passes over the documents, so what each pass sends to the executors stays bounded.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), words(F.col(item_text_col)).alias("words")).distinct()
+    items = items.where(F.size("words") > 0).withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    lengths = items.groupBy(F.least(F.size("words"), F.lit(WINDOW)).alias("n")).agg(F.count(F.lit(1)).alias("items"), F.sum(F.octet_length(F.array_join("words", " "))).alias("bytes")).orderBy("n").collect()
+    known = F.broadcast(items) if sum(r.bytes for r in lengths) <= SENT_BYTES else items
     docs = docs.select(F.col(id_col).alias("id"), F.md5(F.coalesce(F.col(text_col), F.lit(""))).alias("text_key"), words(F.col(text_col)).alias("words"))
-    marks = lambda some: some.select("item", F.col("words").alias("item_words"), "kept", F.posexplode("grams").alias("at", "mark")).where(F.array_contains("kept", F.col("mark"))).drop("kept")
-
-    long_marks = marks(with_fingerprints(items.where(F.size("words") >= WINDOW))).checkpoint()
-    passes = max(1, -(-long_marks.count() // SENT_FINGERPRINTS))
-    block = F.pmod(F.xxhash64("item"), F.lit(passes))
-    plans = [(with_fingerprints(docs), long_marks.where(block == i), WINDOW, GRAM) for i in range(passes)]
-    short = [r.n for r in items.where(F.size("words").between(1, WINDOW - 1)).select(F.size("words").alias("n")).distinct().collect()]
-    for n in sorted(short):
+
+    long_items = with_fingerprints(items.where(F.size("words") >= WINDOW))
+    places = long_items.select("number", F.posexplode("grams").alias("at", "mark"))
+    long_marks = places.join(long_items.select("number", F.explode("kept").alias("mark")), ["number", "mark"], "left_semi").checkpoint()
+    plans = [(with_fingerprints(docs), long_marks, long_marks.count(), WINDOW, GRAM)]
+    for n, count in [(r.n, r["items"]) for r in lengths if r.n < WINDOW]:
         grams = lambda some, n=n: some.withColumn("grams", _short_grams(n)).withColumn("kept", F.array_distinct("grams"))
-        plans.append((grams(docs), marks(grams(items.where(F.size("words") == n))), n, n))
+        plans.append((grams(docs), grams(items.where(F.size("words") == n)).select("number", F.posexplode("grams").alias("at", "mark")), count, n, n))
 
     sizes, extended = [], []
-    for texts, there, window, gram in plans:
-        found = _found(texts, there).checkpoint()
-        sizes.append(found.where("n_words is not null").select("id", "text_key", "n_words"))
-        extended.append(_extended(texts, found.where("hit is not null"), window, gram))
+    for texts, marks, count, window, gram in plans:
+        passes = max(1, -(-count // SENT_FINGERPRINTS))
+        for i in range(passes):
+            found = _found(texts, marks.where(F.pmod(F.xxhash64("number", "at"), F.lit(passes)) == i)).checkpoint()
+            sizes.append(found.where("n_words is not null").select("id", "text_key", "n_words"))
+            extended.append(_extended(texts, found.where("hit is not null"), known, window, gram))
     hits = reduce(DataFrame.union, extended).groupBy("text_key").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
     )
