@@ -1,24 +1,23 @@
 """Documents that hold passages of a benchmark, found by winnowing.
 
-Every run of eight words has a hash, and of each six neighbouring runs the least hash is kept.
-Two texts that share thirteen words in a row then keep a common hash from within them, so
-joining these fingerprints misses no shared window.  Each hit is extended to the windows
-around it, whose words are compared themselves.  Everything is built from SQL functions.
+Every run of eight words has a hash, and of each six neighbouring runs, which is a window of thirteen
+words, the least hash is kept.  Equal windows keep equal hashes, so joining these fingerprints misses no
+shared window.  Texts with a shared fingerprint are then looked at again: each of their windows whose
+fingerprint is shared is compared with the benchmark's by a second hash, over all its words.
+Everything is built from SQL functions and takes time in proportion to the texts.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.llm.tables import sent_if_small
+from adlens.llm.tables import sent_if_small, written
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW, GRAM = 13, 8
-#: Benchmark fingerprints that one pass over the documents sends to every executor.
-SENT_FINGERPRINTS = 200_000
+#: Fingerprints, of eight bytes each, up to which they are sent to every executor; more are joined by a shuffle.
+SENT_FINGERPRINTS = 1_000_000
 
 
 def words(text: Column) -> Column:
@@ -27,54 +26,46 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lower, BETWEEN_WORDS), "")
 
 
-def neighbours(values: str, step: int, join) -> Column:
-    """Each value of an array joined with the one ``step`` places on."""
-    n = F.greatest(F.size(values) - step, F.lit(0))
-    return F.zip_with(F.slice(values, F.lit(1), n), F.slice(values, F.lit(1 + step), n), join)
-
+def neighbours(values: str, step: int, join, others: str | None = None) -> Column:
+    """Each value of an array joined with the one ``step`` places on, in the same array or in ``others``."""
+    others = others or values
+    n = F.greatest(F.size(others) - step, F.lit(0))
+    return F.zip_with(F.slice(values, F.lit(1), n), F.slice(others, F.lit(1 + step), n), lambda a, b: join(a, b))
 
-def with_fingerprints(texts: DataFrame) -> DataFrame:
-    """Add ``grams``, the hash of each run of eight words of ``words``, and ``kept``, the distinct least ones."""
-    texts = texts.withColumn("grams", F.transform("words", lambda w: F.xxhash64(w)))
-    for step in (1, 2, 4):  # runs of two, four and eight words
-        texts = texts.withColumn("grams", neighbours("grams", step, lambda a, b: F.xxhash64(a, b)))
-    texts = texts.withColumn("kept", F.col("grams"))
-    for step in (1, 2, 2):  # the least of two, four and six neighbours
-        texts = texts.withColumn("kept", neighbours("kept", step, lambda a, b: F.least(a, b)))
-    return texts.withColumn("kept", F.array_distinct("kept"))
 
+def with_runs(texts: DataFrame, name: str, n: int, seed: int) -> DataFrame:
+    """Add the hash of each run of ``n`` words of ``words``, made from those of half as many."""
+    one = f"word{seed}"
+    if one not in texts.columns:
+        texts = texts.withColumn(one, F.transform("words", lambda w: F.xxhash64(F.lit(seed), w)))
+    texts, length = texts.withColumn(name, F.col(one)), 1
+    for bit in f"{n:b}"[1:]:
+        texts, length = texts.withColumn(name, neighbours(name, length, F.xxhash64)), 2 * length
+        if bit == "1":
+            texts, length = texts.withColumn(name, neighbours(name, length, F.xxhash64, one)), length + 1
+    return texts
 
-def _short_grams(n: int) -> Column:
-    """The hash of each run of ``n`` words."""
-    starts = F.when(F.size("words") >= n, F.sequence(F.lit(1), F.size("words") - n + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, F.lit(n))))
 
+def with_marks(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Add ``marks<n>``, the fingerprint of each window of ``n`` words; one shorter than thirteen is its own."""
+    for n in lengths:
+        texts = with_runs(texts, f"marks{n}", GRAM if n == WINDOW else n, seed=0)
+        for step in (1, 2, 2) if n == WINDOW else ():  # the least of two, four and six neighbours
+            texts = texts.withColumn(f"marks{n}", neighbours(f"marks{n}", step, F.least))
+    return texts
 
-def _found(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """A row for each document with its ``n_words``, and one for each fingerprint that it shares with an item.
-
-    ``items`` has ``mark`` (a fingerprint), ``at`` (its place in the item), ``item`` and ``item_words``.
-    """
-    marks = docs.select("id", "text_key", F.size("words").alias("n_words"), F.explode(F.concat(F.array(F.lit(None).cast("long")), "kept")).alias("mark"))
-    found = marks.join(F.broadcast(items), "mark", "left").where("mark is null or item is not null")
-    return found.select("id", "text_key", F.when(F.col("mark").isNull(), F.col("n_words")).alias("n_words"), F.when(F.col("item").isNotNull(), F.struct("item", "item_words", "at", "mark")).alias("hit"))
 
+def windows(texts: DataFrame, lengths: list[int], *keep: str) -> DataFrame:
+    """A row for each window: the columns ``keep``, its length ``n``, ``start``, fingerprint ``mark`` and hash ``whole``."""
+    texts = with_marks(texts, lengths)
+    for n in lengths:
+        texts = with_runs(texts, f"whole{n}", n, seed=1)
 
-def _extended(docs: DataFrame, hits: DataFrame, window: int, gram: int) -> DataFrame:
-    """``text_key``, ``covered`` (places of words in shared windows) and ``items`` of the texts in ``hits``."""
+    def placed(n: int) -> Column:
+        wholes = F.transform(f"whole{n}", lambda w, i: F.struct(i.alias("start"), w.alias("whole")))
+        return F.zip_with(f"marks{n}", wholes, lambda m, w: F.struct(F.lit(n).alias("n"), w["start"].alias("start"), m.alias("mark"), w["whole"].alias("whole")))
 
-    def starts(hit):
-        places = F.filter(F.sequence(F.lit(0), F.size("grams") - 1), lambda i: F.get("grams", i) == hit["mark"])
-        around = F.sequence(F.greatest(hit["at"] - (window - gram), F.lit(0)), F.least(hit["at"], F.size(hit["item_words"]) - window))
-        same = lambda i, s: (i >= hit["at"] - s) & (F.slice("words", F.greatest(i - hit["at"] + s, F.lit(0)) + 1, F.lit(window)) == F.slice(hit["item_words"], s + 1, F.lit(window)))
-        return F.flatten(F.transform(places, lambda i: F.transform(F.filter(around, lambda s: same(i, s)), lambda s: i - hit["at"] + s)))
-
-    hits = hits.groupBy("text_key").agg(F.collect_set("hit").alias("hits"))
-    texts = docs.join(sent_if_small(hits.select("text_key").checkpoint()), "text_key", "left_semi").dropDuplicates(["text_key"])
-    each = texts.join(hits, "text_key").select("text_key", F.transform("hits", lambda h: F.struct(h["item"].alias("item"), starts(h).alias("starts"))).alias("hits"))
-    each = each.withColumn("hits", F.filter("hits", lambda h: F.size(h["starts"]) > 0))
-    places = F.array_distinct(F.flatten(F.col("hits.starts")))
-    return each.select("text_key", F.array_distinct(F.flatten(F.transform(places, lambda a: F.sequence(a, a + (window - 1))))).alias("covered"), F.array_distinct("hits.item").alias("items"))
+    return texts.select(*keep, F.inline(F.concat(*map(placed, lengths))))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -82,31 +73,31 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     An item of fewer words is one window.  Returns ``id_col``, ``text_key`` (the text's MD5), ``n_words``, ``n_hit``
     (words inside a shared window) and ``items`` (the items found, sorted as strings).  Rows
-    equal in id and text count once.  Null and empty texts have no words.  A larger benchmark takes
-    more passes over the documents, so what each pass sends to the executors stays bounded.
+    equal in id and text count once.  Null and empty texts have no words, and an empty benchmark hits nothing.
     """
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), words(F.col(item_text_col)).alias("words")).distinct()
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), words(F.col(item_text_col)).alias("words")).where("size(words) > 0").distinct()
+    items = items.withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
+    lengths = sorted(r.length for r in items.select("length").distinct().collect()) or [WINDOW]  # thirteen at most
+    there = written(windows(items, lengths, "item", "length").where("n = length").select("n", "mark", "whole", "item").distinct())
+    marks = there.select("mark", F.lit(True).alias("shared")).distinct().checkpoint()
+
     docs = docs.select(F.col(id_col).alias("id"), F.md5(F.coalesce(F.col(text_col), F.lit(""))).alias("text_key"), words(F.col(text_col)).alias("words"))
-    marks = lambda some: some.select("item", F.col("words").alias("item_words"), "kept", F.posexplode("grams").alias("at", "mark")).where(F.array_contains("kept", F.col("mark"))).drop("kept")
-
-    long_marks = marks(with_fingerprints(items.where(F.size("words") >= WINDOW))).checkpoint()
-    passes = max(1, -(-long_marks.count() // SENT_FINGERPRINTS))
-    block = F.pmod(F.xxhash64("item"), F.lit(passes))
-    plans = [(with_fingerprints(docs), long_marks.where(block == i), WINDOW, GRAM) for i in range(passes)]
-    short = [r.n for r in items.where(F.size("words").between(1, WINDOW - 1)).select(F.size("words").alias("n")).distinct().collect()]
-    for n in sorted(short):
-        grams = lambda some, n=n: some.withColumn("grams", _short_grams(n)).withColumn("kept", F.array_distinct("grams"))
-        plans.append((grams(docs), marks(grams(items.where(F.size("words") == n))), n, n))
-
-    sizes, extended = [], []
-    for texts, there, window, gram in plans:
-        found = _found(texts, there).checkpoint()
-        sizes.append(found.where("n_words is not null").select("id", "text_key", "n_words"))
-        extended.append(_extended(texts, found.where("hit is not null"), window, gram))
-    hits = reduce(DataFrame.union, extended).groupBy("text_key").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
+    # one row for the document itself, whose mark only spreads it, and one for each fingerprint
+    own = F.array(F.struct(F.xxhash64("text_key", "id").alias("mark"), F.size("words").alias("n_words")))
+    others = F.transform(F.array_distinct(F.concat(*(f"marks{n}" for n in lengths))), lambda m: F.struct(m.alias("mark"), F.lit(None).cast("int").alias("n_words")))
+    found = with_marks(docs, lengths).select("id", "text_key", F.inline(F.concat(own, others)))
+    found = found.join(sent_if_small(marks, SENT_FINGERPRINTS), "mark", "left").where("n_words is not null or shared").drop("mark", "shared").checkpoint()
+
+    keys = found.where("n_words is null").select("text_key").distinct().checkpoint()
+    again = windows(docs.join(sent_if_small(keys), "text_key", "left_semi"), lengths, "text_key")
+    spans = again.join(there, ["n", "mark", "whole"]).groupBy("text_key").agg(
+        F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("n")).alias("end")))).alias("spans"), F.array_sort(F.collect_set("item")).alias("items")
     )
-    found = sizes[0].distinct().join(hits, "text_key", "left")
+    state = lambda end, n: F.struct(end.alias("end"), n.alias("n"))
+    reach = lambda s, x: state(F.greatest(s["end"], x["end"]), s["n"] + F.greatest(x["end"] - F.greatest(s["end"], x["start"]), F.lit(0)))
+    hits = spans.select("text_key", "items", F.aggregate("spans", state(F.lit(0), F.lit(0)), reach, lambda s: s["n"]).alias("n_hit"))
+
+    found = found.where("n_words is not null").distinct().join(hits, "text_key", "left")
     none = F.array().cast("array<string>")
     return found.select(F.col("id").alias(id_col), "text_key", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", none).alias("items"))
 

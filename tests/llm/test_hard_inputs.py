@@ -8,7 +8,7 @@ import time
 
 import pytest
 
-from adlens.llm import html_text, personal_data, web_archive
+from adlens.llm import contamination, html_text, personal_data, web_archive
 
 TEXT = "The house is in the garden and it was of a kind that he has for the people to be with. " * 3
 
@@ -75,3 +75,16 @@ def test_large_payloads_come_back_whole(spark, scratch):
     found = {r.page_id: r for r in web_archive.read_archives(spark, f"{scratch}/archive").collect()}
     assert [found[i].payload_bytes for i in (1, 2, 3, 4)] == [8_000_000, len(rows[1][2].encode()), 8_000_000, 0]
     assert all(r.intact for r in found.values()) and found[3].refers_to == 1
+
+
+def test_long_shared_passages_take_linear_time(spark):
+    book = " ".join(f"w{i * 7919 % 100_003}" for i in range(60_000))
+    rows = [(1, book, "clash"), (1, book, "clash"), (2, "q " * 60_000, None), (3, None, None)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, items string")
+    items = spark.createDataFrame([(7, book, 1), (7, book, 1), (8, "q " * 20, 2)], "item_id long, text string, mark long")
+    start = time.monotonic()
+    found = sorted((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in contamination.contamination(texts, items).collect())
+    assert found == [(1, 60_000, 60_000, ["7"]), (2, 60_000, 60_000, ["8"]), (3, 0, 0, [])]
+    assert time.monotonic() - start < 60
+    assert [r.n_hit for r in contamination.contamination(texts, items.limit(0)).collect()] == [0, 0, 0]
+    assert contamination.contamination(texts.limit(0), items).count() == 0
