@@ -5,7 +5,7 @@ labels every other token that holds a digit or an @.  Its factors join a token's
 tokens to each other, and repeated or similar tokens of a document however far
 apart, so that a number written once in full is recognised where it is shortened.  Loopy
 message passing finds the labels.  The factors are fitted piecewise, each from counts of how the
-patterns label the tokens of a bounded sample of documents.
+patterns label the tokens of all documents.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TELLING = re.compile(r"[0-9@]\S*")
-#: Documents whose tokens the factors are fitted on.
-SAMPLE = 20_000
+#: Least share of all tokens that a shape needs for potentials of its own; so at most 100,000 shapes have them.
+KNOWN_SHAPE = 1e-5
 CERTAIN, STEPS, FAR_DIGITS = 0.9, 8, 7
 SPANS = "array<struct<kind:string,start:int,end:int,base:boolean>>"
 
@@ -98,7 +98,10 @@ def tokens(text: str) -> list[tuple[int, int]]:
 
 
 def shape(word: str) -> str:
-    """A word with each run of digits as its length and each run of letters as one letter."""
+    """A word with each run of digits as its length and each run of letters as one letter.
+
+    Words alike in their first 80 characters share a shape, and so do runs of 20 digits or more: no kind of data has longer ones.
+    """
     return re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda m: f"{min(len(m[0]), 20)}", word[:80]))
 
 
@@ -195,16 +198,18 @@ def _counts(batches):
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["factor", "name", "a", "b", "n"])
 
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE) -> Field:
-    """Fit the field on up to ``sample`` documents, chosen by a hash of their id."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    chosen = rows.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(sample)
-    texts = rows.join(F.broadcast(chosen), "id", "left_semi").select("text")  # at most ``sample`` ids
-    counts = texts.mapInArrow(_counts, "factor string, name string, a int, b int, n bigint").groupBy("factor", "name", "a", "b").agg(F.sum("n").alias("n"))
+def fit(docs: DataFrame, text_col: str = "text") -> Field:
+    """Fit the field on the tokens of all documents, which the patterns label.
+
+    Shapes rarer than ``KNOWN_SHAPE`` share one potential.  Without documents every shape has it.
+    """
+    texts = docs.select(F.col(text_col).alias("text"))
+    counts = texts.mapInArrow(_counts, "factor string, name string, a int, b int, n bigint").groupBy("factor", "name", "a", "b").agg(F.sum("n").alias("n")).checkpoint()
+    tokens_seen = counts.where("factor = 'shape'").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     size = len(LABELS)
     shapes: dict[str, np.ndarray] = {}
     edges = {"near": np.ones((size, size)) * 0.5, "far": np.ones((size, size)) * 0.5}
-    for r in counts.where("factor = 'edge' or n > 1").collect():  # shapes and labels of a bounded sample
+    for r in counts.where((F.col("factor") == "edge") | (F.col("n") >= max(2.0, KNOWN_SHAPE * tokens_seen))).collect():  # bounded by the share
         if r.factor == "edge":
             edges[r.name][r.a, r.b] += r.n
         else:

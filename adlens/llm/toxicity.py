@@ -26,7 +26,9 @@ from adlens.llm.text_slices import WordTable, slices, strings
 READINGS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e"}
 SIGNS = "".join(map(re.escape, READINGS))
 LETTERS = re.compile(r"[^\W\d_]+")
-DISGUISED = re.compile(rf"[{SIGNS}._*-]*[^\W\d_](?:[^\W\d_]|[{SIGNS}._*-])*")
+DISGUISED = re.compile(rf"(?:[^\W\d_]|[{SIGNS}._*-])+")
+#: Digests and identifiers, which hide no words.
+HEXADECIMAL = re.compile("[0-9a-f-]{32,}")
 SIGN_IN_WORD = re.compile(rf"[^\W\d_][{SIGNS}._*-]+[^\W\d_]|(?<![{SIGNS}\w])[{SIGNS}][^\W\d_]|([^\W\d_])\1\1")
 SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ ._*-]+[^\W_](?![^\W_])){3,}")
 #: Log-probabilities of the channel: a letter written as a sign, a letter written again, a stray sign.
@@ -77,27 +79,31 @@ class Model:
 
     def restore(self, written: str) -> str:
         """The likeliest intended word behind a written one."""
-        paths = {"^^": (0.0, "")}  # by the last two letters
+        paths = {"^^": (0.0, None)}  # by the last two letters; a path is its last letter and the path before
         for sign in written:
-            after: dict[str, tuple[float, str]] = {}
+            after: dict[str, tuple[float, tuple | None]] = {}
 
-            def offer(state, score, word):
+            def offer(state, score, path):
                 if state not in after or score > after[state][0]:
-                    after[state] = (score, word)
+                    after[state] = (score, path)
 
-            for state, (score, word) in paths.items():
+            for state, (score, path) in paths.items():
                 if sign.isalpha():
-                    offer(state[1] + sign, score + self.log_p(state, sign), word + sign)
+                    offer(state[1] + sign, score + self.log_p(state, sign), (sign, path))
                     if state[1] == sign:
-                        offer(state, score + AGAIN, word)
+                        offer(state, score + AGAIN, path)
                 else:
                     for letter in READINGS.get(sign, ""):
-                        offer(state[1] + letter, score + AS_SIGN + self.log_p(state, letter), word + letter)
+                        offer(state[1] + letter, score + AS_SIGN + self.log_p(state, letter), (letter, path))
                         if state[1] == letter:
-                            offer(state, score + AGAIN + AS_SIGN, word)
-                    offer(state, score + (STRAY if sign in READINGS else 0.0), word)
+                            offer(state, score + AGAIN + AS_SIGN, path)
+                    offer(state, score + (STRAY if sign in READINGS else 0.0), path)
             paths = after
-        return max((score + self.log_p(state, "$"), word) for state, (score, word) in paths.items())[1]
+        path, letters = max((score + self.log_p(state, "$"), state, path) for state, (score, path) in paths.items())[2], []
+        while path:
+            letter, path = path
+            letters.append(letter)
+        return "".join(reversed(letters))
 
     def weigh_word(self, word: str) -> float:
         return max((self.weights.get(f, 0.0) for f in features(word)), default=0.0)
@@ -107,8 +113,8 @@ class Model:
         out = []
         for chunk in chunks:
             words = LETTERS.findall(chunk)
-            if len(chunk) < 40 and SIGN_IN_WORD.search(chunk):
-                words += map(self.restore, DISGUISED.findall(chunk))
+            if SIGN_IN_WORD.search(chunk):
+                words += (self.restore(w) for w in DISGUISED.findall(chunk) if LETTERS.search(w) and not HEXADECIMAL.fullmatch(w))
             out.append(max(map(self.weigh_word, words), default=0.0))
         return out
 

@@ -8,7 +8,7 @@ import time
 
 import pytest
 
-from adlens.llm import contamination, html_text, personal_data, web_archive
+from adlens.llm import contamination, html_text, personal_data, toxicity, web_archive
 
 TEXT = "The house is in the garden and it was of a kind that he has for the people to be with. " * 3
 
@@ -88,3 +88,45 @@ def test_long_shared_passages_take_linear_time(spark):
     assert time.monotonic() - start < 60
     assert [r.n_hit for r in contamination.contamination(texts, items.limit(0)).collect()] == [0, 0, 0]
     assert contamination.contamination(texts.limit(0), items).count() == 0
+
+
+def test_viterbi_finds_the_likeliest_of_all_readings():
+    triples = {}
+    for word in ("table", "tale", "steal", "basil", "letter", "see", "list"):
+        padded = f"^^{word}$"
+        for i in range(len(word) + 1):
+            triples[padded[i : i + 3]] = triples.get(padded[i : i + 3], 0) + 5
+    model = toxicity.Model({}, 0.0, triples)
+
+    def readings(written, state="^^", score=0.0, word=""):
+        """Every reading of a written word with its score."""
+        if not written:
+            yield score + model.log_p(state, "$"), word
+            return
+        sign, rest = written[0], written[1:]
+        letters, cost = (sign, 0.0) if sign.isalpha() else (toxicity.READINGS.get(sign, ""), toxicity.AS_SIGN)
+        for letter in letters:
+            yield from readings(rest, state[1] + letter, score + cost + model.log_p(state, letter), word + letter)
+            if state[1] == letter:
+                yield from readings(rest, state, score + cost + toxicity.AGAIN, word)
+        if not sign.isalpha():
+            yield from readings(rest, state, score + (toxicity.STRAY if sign in toxicity.READINGS else 0.0), word)
+
+    rng = random.Random(5)
+    for _ in range(300):
+        written = "".join(rng.choice("tablesi4137!5@.-") for _ in range(rng.randint(1, 7)))
+        best = max(readings(written))
+        found = model.restore(written)
+        assert max(score for score, word in readings(written) if word == found) == pytest.approx(best[0]), written
+    assert model.restore("t4b1e") == "table"
+
+
+def test_disguised_words_in_long_chunks_are_read():
+    # "snarfle" is made up and stands for a toxic word
+    triples = {f"^^{word}$"[i : i + 3]: 50 for word in ("snarfle", "hello") for i in range(len(word) + 1)}  # "hello" shows that no third l follows two
+    model = toxicity.Model({"snarfle$": 9.0}, 0.0, triples)
+    chunks = ["one,two,three,four,five,six,seven,eight,nine,sn4rfl3", "snarf" + "l" * 50 + "3", "0123456789abcdef" * 4, "x" + "-" * 200_000 + "!"]
+    start = time.monotonic()
+    assert model.weigh(chunks) == [9.0, 9.0, 0.0, 0.0]
+    model.weigh(["a1" * 100_000])
+    assert time.monotonic() - start < 30
