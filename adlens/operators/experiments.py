@@ -25,6 +25,10 @@ ARMS = (
     "experiment_id string, control_n bigint, control_conv bigint, variant_n bigint, "
     "variant_conv bigint, control_aov double, variant_aov double, duration_days int"
 )
+ARM_TOTALS = (
+    "experiment_id string, control_n bigint, control_conv bigint, control_rev decimal(30,2), "
+    "variant_n bigint, variant_conv bigint, variant_rev decimal(30,2), first_day date, last_day date"
+)
 ZTEST = (
     "experiment_id string, control_cvr double, variant_cvr double, lift_pp double, "
     "lift_pct double, z_score double, p_value double, significant boolean"
@@ -68,30 +72,43 @@ def experiment_units(exposures: DataFrame) -> DataFrame:
     )
 
 
-def arms_from_units(units: DataFrame) -> DataFrame:
-    """Per-experiment arm counts, AOV and duration from unit rows."""
+def arm_totals(units: DataFrame) -> DataFrame:
+    """Per-experiment unit counts, revenue of converting units and first and last day, from unit rows.
+
+    Counts and revenue of disjoint sets of units add up.
+    """
     def arm(name: str):
         is_arm = F.col("arm") == name
         conv = is_arm & F.col("converted")
         return [
             F.count_if(is_arm).alias(f"{name}_n"),
             F.count_if(conv).alias(f"{name}_conv"),
-            F.sum(F.when(conv, F.col("revenue"))).cast("double").alias(f"{name}_rev"),
+            F.sum(F.when(conv, F.col("revenue"))).alias(f"{name}_rev"),
         ]
 
-    per = units.groupBy("experiment_id").agg(
-        *arm("control"), *arm("variant"),
-        (F.datediff(F.max("last_day"), F.min("first_day")) + 1).alias("duration_days"),
+    totals = units.groupBy("experiment_id").agg(
+        *arm("control"), *arm("variant"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
     )
-    out = per.withColumns(
+    return conform(totals, ARM_TOTALS)
+
+
+def arms_from_totals(totals: DataFrame) -> DataFrame:
+    """Arm counts, AOV and duration from one row of totals per experiment."""
+    out = totals.withColumns(
         {
-            "control_aov": F.try_divide("control_rev", F.col("control_conv").cast("double")),
-            "variant_aov": F.try_divide("variant_rev", F.col("variant_conv").cast("double")),
+            "control_aov": F.try_divide(F.col("control_rev").cast("double"), F.col("control_conv").cast("double")),
+            "variant_aov": F.try_divide(F.col("variant_rev").cast("double"), F.col("variant_conv").cast("double")),
+            "duration_days": F.datediff("last_day", "first_day") + 1,
         }
     )
     return conform(out, ARMS)
 
 
+def arms_from_units(units: DataFrame) -> DataFrame:
+    """Per-experiment arm counts, AOV and duration from unit rows."""
+    return arms_from_totals(arm_totals(units))
+
+
 def experiment_arms(exposures: DataFrame) -> DataFrame:
     """Visitors, converting visitors, AOV and inclusive day span per arm of each experiment."""
     return arms_from_units(experiment_units(exposures))

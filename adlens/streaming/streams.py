@@ -5,12 +5,15 @@ schema and keeps its progress in a checkpoint folder, so a restart resumes after
 the last committed micro-batch.  Every sink write is idempotent (keyed upserts
 and partition overwrites), so a batch replayed after a failure changes nothing.
 
-Two patterns are used:
+Three patterns are used:
 
-- Where a result is a plain aggregation (delivery panel, experiment units), Spark
+- Where a result is a plain aggregation with few keys (delivery panel), Spark
   keeps the state: ``dropDuplicates`` removes repeated rows, a streaming
   ``groupBy`` in update mode emits the full current state of every changed key,
   and ``foreachBatch`` upserts those keys into the published table.
+- Where there are too many keys for executors to hold (experiment units), tables
+  keep the state: each batch adds rows under its own batch id, and what it changes
+  in the totals.
 - Where a re-sent row must replace its predecessor (orders), the batch is merged
   into the order table by key and the affected days are recomputed from it.
 """
@@ -35,6 +38,10 @@ UNITS = (
     "experiment_id string, arm string, unit_id bigint, converted boolean, revenue decimal(20,2), "
     "first_day date, last_day date"
 )
+UNIT = ["experiment_id", "arm", "unit_id"]
+EXPOSURES = FEEDS["exposures"]
+#: The totals of an experiment that add up over batches.
+ADDED = [f"{arm}_{total}" for arm in ARMS for total in ("n", "conv", "rev")]
 
 
 def read_landing(spark: SparkSession, feed: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -165,31 +172,54 @@ def stream_revenue_alerts(
     return conform(read_table(spark, alerts_table, A.ALERTS), A.ALERTS)
 
 
+def _summed(changes: DataFrame) -> DataFrame:
+    """One row of totals per experiment from rows of changes."""
+    sums = [F.sum(c).alias(c) for c in ADDED]
+    days = [F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
+    return conform(changes.groupBy("experiment_id").agg(*sums, *days), E.ARM_TOTALS)
+
+
 def stream_experiment_arms(
     spark: SparkSession, landing: str, warehouse: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running per-arm visitor and conversion counts from the exposure stream.
 
-    Spark's state store de-duplicates exposures and keeps each unit's state; every
-    batch upserts the changed units and recomputes the experiments they belong to.
+    Every batch keeps its exposures, the state of their units and what these change in each arm's totals, all under
+    its own batch id and worked out from earlier batches alone.  So a replayed batch replaces its own rows, no batch
+    rewrites those of others, and the totals are the sums of all changes.  In ``experiment_units``, the row with the
+    highest ``batch_id`` is a unit's current state.
     """
     out, checkpoint = _paths(spark, warehouse, "stream_experiment_arms")
-    units_table, arms_table = os.path.join(out, "experiment_units"), os.path.join(out, "experiment_arms")
-    exposures = (
-        read_landing(spark, "exposures", landing, files_per_batch)
-        .withColumn("arm", norm("arm"))
-        .filter(F.col("arm").isin(*ARMS))
-        .dropDuplicates(["exposure_id"])
+    log, units_table, changes_table, arms_table = (
+        os.path.join(out, name) for name in ("exposures", "experiment_units", "experiment_changes", "experiment_arms")
     )
-    units = E.experiment_units(exposures)
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        upsert_partitions(spark, units_table, changed, ["experiment_id", "arm", "unit_id"], "experiment_id", UNITS)
-        touched = changed.select("experiment_id").distinct()
-        current = conform(read_table(spark, units_table, UNITS), UNITS).join(touched, "experiment_id", "left_semi")
-        upsert_partitions(spark, arms_table, E.arms_from_units(current), ["experiment_id"], "experiment_id", E.ARMS)
+    def keep(rows: DataFrame, path: str, batch_id: int) -> None:
+        write_table(rows.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"], whole=batch_id == 0)
 
-    run(units, handle, checkpoint, mode="update")
+    def kept(path: str, ddl: str) -> DataFrame:
+        return read_table(spark, path, ddl + ", batch_id bigint")
+
+    def units(exposures: DataFrame) -> DataFrame:
+        """A repeated exposure belongs to the same unit, so one shuffle by unit serves both steps."""
+        once = exposures.repartition(*UNIT).dropDuplicates([*UNIT, "exposure_id"])
+        return conform(E.experiment_units(once), UNITS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        keep(conform(batch, EXPOSURES), log, batch_id)
+        exposures, own = kept(log, EXPOSURES), F.col("batch_id") == batch_id
+        if batch_id:  # the first batch has no units to look up
+            exposures = exposures.join(exposures.filter(own).select(*UNIT).distinct(), UNIT, "left_semi")
+        keep(units(exposures), units_table, batch_id)
+        changes = E.arm_totals(kept(units_table, UNITS).filter(own))
+        if batch_id:
+            before = E.arm_totals(units(exposures.filter(F.col("batch_id") < batch_id)))
+            changes = changes.unionByName(before.withColumns({c: -F.col(c) for c in ADDED}))
+        keep(_summed(changes), changes_table, batch_id)
+        publish(E.arms_from_totals(_summed(kept(changes_table, E.ARM_TOTALS))), arms_table)
+
+    exposures = read_landing(spark, "exposures", landing, files_per_batch).withColumn("arm", norm("arm"))
+    run(exposures.filter(F.col("arm").isin(*ARMS)), handle, checkpoint + "_changes")  # progress of these tables alone
     return conform(read_table(spark, arms_table, E.ARMS), E.ARMS)
 
 

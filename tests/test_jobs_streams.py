@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import shutil
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -110,6 +111,42 @@ def test_stream_experiment_arms_and_panel_match_batch(spark, data_dir, scratch):
     same_rows(bad, L.split_invalid(w.raw("fact_ad_performance"), L.ad_checks())[1].select("perf_id").distinct())
 
 
+def files_below(folder):
+    found = (os.path.join(at, name) for at, _, names in os.walk(folder) for name in names if name.endswith(".parquet"))
+    return {path: os.stat(path).st_mtime_ns for path in found}
+
+
+def test_exposure_batches_add_changes_and_leave_earlier_rows(spark, feed, scratch):
+    landing, warehouse = os.path.join(scratch, "landing"), os.path.join(scratch, "wh")
+    at = lambda day: dt.datetime(2024, 5, day, 12)
+    first = [
+        (1, "E1", 10, "control", at(1), False, None), (2, "E1", 11, "Variant ", at(1), True, Decimal("20.00")),
+        (3, "E1", 12, "control", at(2), True, Decimal("5.00")), (4, "E2", 10, "control", at(2), None, Decimal("1.00")),
+    ]
+    second = [
+        first[1], first[3],  # sent again
+        (5, "E1", 10, "control", at(4), True, Decimal("7.50")),  # known units that convert or buy again
+        (6, "E1", 11, "variant", at(4), False, Decimal("2.00")), (7, "E2", 10, "control", at(5), True, Decimal("3.00")),
+        (8, "E3", 10, "variant", at(5), False, None), (9, "E3", 13, "other", at(5), True, Decimal("9.00")),
+    ]
+    feed("exposures", first).coalesce(1).write.parquet(os.path.join(landing, "exposures_1.parquet"))
+    streams.stream_experiment_arms(spark, landing, warehouse)
+    tables = [os.path.join(warehouse, name) for name in ("exposures", "experiment_units", "experiment_changes")]
+    before = {path: time for table in tables for path, time in files_below(table).items()}
+    assert before
+
+    feed("exposures", second).coalesce(1).write.parquet(os.path.join(landing, "exposures_2.parquet"))
+    expected = E.experiment_arms(L.load_exposures(feed("exposures", first + second)).table)
+    same_rows(streams.stream_experiment_arms(spark, landing, warehouse), expected)
+    after = {path: time for table in tables for path, time in files_below(table).items()}
+    assert before.items() < after.items()
+
+    commits = os.path.join(warehouse, "_checkpoints", "stream_experiment_arms_changes", "commits")
+    for name in ("1", ".1.crc"):  # as if the job had stopped before it noted the second batch
+        os.remove(os.path.join(commits, name))
+    same_rows(streams.stream_experiment_arms(spark, landing, warehouse), expected)
+
+
 def test_jobs_rerun_replaces_rows(spark, data_dir, scratch):
     feeds = str(data_dir / "sf0.001")
     first = jobs.monthly_channel_report(spark, feeds, scratch).collect()
