@@ -14,12 +14,14 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.contamination import neighbours
+from adlens.llm.tables import sent_if_small, written
 from adlens.llm.text_slices import WordTable, slices, strings
 
 #: What a sign may stand for inside a word.
@@ -33,8 +35,12 @@ SIGN_IN_WORD = re.compile(rf"[^\W\d_][{SIGNS}._*-]+[^\W\d_]|(?<![{SIGNS}\w])[{SI
 SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ ._*-]+[^\W_](?![^\W_])){3,}")
 #: Log-probabilities of the channel: a letter written as a sign, a letter written again, a stray sign.
 AS_SIGN, AGAIN, STRAY = -1.0, -3.0, -7.0
-#: Labelled documents that the classifier learns from; more make it no better on these features.
-SAMPLE = 20_000
+#: Letters of scripts that have thousands, such as ideographs and syllables; to the letter model they are all alike.
+MANY = re.compile("[\u2e80-\U0010ffff]")
+#: Labels up to which they are sent to every executor, as rows of two numbers.
+SENT_LABELS = 1_000_000
+#: Different features that a task counts before it sends them on.
+HELD = 400_000
 STEMS = (4, 5, 6)
 #: Least share of toxic documents among those with a feature that counts as evidence.
 PURE = 0.9
@@ -45,6 +51,11 @@ def features(word: str) -> list[str]:
     return [word + "$", *(word[:n] for n in STEMS if len(word) >= n)]
 
 
+def common(letters: str) -> str:
+    """The letters with one sign for all of :data:`MANY`, which keeps triples as few as alphabets have."""
+    return letters if letters.isascii() else MANY.sub("\u2e80", letters)
+
+
 @dataclass
 class Model:
     """Weights of features, the log-odds of a toxic document, and counts of letter triples."""
@@ -52,7 +63,7 @@ class Model:
     weights: dict[str, float]
     prior: float
     triples: dict[str, int]
-    restored: dict[str, str] = field(default_factory=dict, repr=False)
+    logs: dict[str, float] = field(default_factory=dict, repr=False)
 
     @cached_property
     def pairs(self) -> Counter:
@@ -74,8 +85,14 @@ class Model:
 
     def log_p(self, before: str, letter: str) -> float:
         """How likely a letter follows two others, smoothed towards its own frequency."""
-        alone = (self.singles[letter] + 0.1) / (self.total + 100)
-        return math.log((self.triples.get(before + letter, 0) + 5 * alone) / (self.pairs[before] + 5))
+        found = self.logs.get(before + letter)
+        if found is None:
+            triple = common(before + letter)
+            alone = (self.singles[triple[2]] + 0.1) / (self.total + 100)
+            found = math.log((self.triples.get(triple, 0) + 5 * alone) / (self.pairs[triple[:2]] + 5))
+            if before + letter in self.triples:  # which bounds what is kept
+                self.logs[before + letter] = found
+        return found
 
     def restore(self, written: str) -> str:
         """The likeliest intended word behind a written one."""
@@ -122,51 +139,61 @@ class Model:
         return 1 / (1 + math.exp(-min(30.0, self.prior + evidence)))
 
 
-def _counts(batches):
-    """Documents with each feature by label, and letter triples, of a table of ``text`` and ``toxic``."""
-    found = {0: Counter(), 1: Counter()}
+def _packed(found: dict[int, Counter], words: Counter) -> pa.RecordBatch:
     triples = Counter()
+    for word, n in words.items():
+        padded = common(f"^^{word}$")
+        for i in range(len(padded) - 2):
+            triples["3" + padded[i : i + 3]] += n
+    keys = list(found[0].keys() | found[1].keys())
+    names = pa.array(keys + list(triples), pa.string())
+    toxic = pa.array([found[1][k] for k in keys] + list(triples.values()), pa.int64())
+    clean = pa.array([found[0][k] for k in keys] + [0] * len(triples), pa.int64())
+    return pa.RecordBatch.from_arrays([names, toxic, clean], ["feature", "toxic", "clean"])
+
+
+def _counts(batches):
+    """Documents with each feature by label, and letter triples, of a table of ``text`` and ``toxic``; features may come in parts."""
+    table = WordTable(lambda words: list(map(features, words)))
+    found, seen = {0: Counter(), 1: Counter()}, Counter()
     for batch in batches:
-        for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
+        for text, toxic in zip(strings(batch.column(0)), batch.column(1).to_pylist()):
             words = set(LETTERS.findall((text or "").lower()))
-            found[toxic].update({f for w in words for f in features(w)})
+            table.learn([words])
+            found[toxic].update(set(chain.from_iterable(map(table.__getitem__, words))))
             found[toxic]["documents"] += 1
-            for w in words:
-                padded = f"^^{w}$"
-                triples.update(padded[i : i + 3] for i in range(len(w) + 1))
-    keys = list(found[0].keys() | found[1].keys())
-    columns = [keys, [found[1][k] for k in keys], [found[0][k] for k in keys]]
-    columns = [a + b for a, b in zip(columns, [["3" + t for t in triples], list(triples.values()), [0] * len(triples)])]
-    yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64())], ["feature", "toxic", "clean"])
+            seen.update(words)
+            if len(found[0]) + len(found[1]) > HELD:
+                yield _packed(found, seen)
+                found, seen = {0: Counter(), 1: Counter()}, Counter()
+    yield _packed(found, seen)
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic", sample: int = SAMPLE) -> Model:
-    """Learn from up to ``sample`` labelled documents, chosen by a hash of their id.
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic") -> Model:
+    """Learn from all labelled documents.
 
     Near copies tend to share the smallest hash of their word pairs, and count once for each such hash, so
-    that a copied text doesn't make its chance words look toxic.  Rows without a label are left out.
+    that a copied text doesn't make its chance words look toxic.  Rows without a label are left out.  Only letter
+    triples and features that are evidence reach the driver.
     """
-    chosen = labels.where(F.col(toxic_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(toxic_col).cast("int").alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(sample)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")  # at most ``sample`` rows of two numbers
+    known = written(labels.where(F.col(toxic_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(toxic_col).cast("int").alias("toxic")))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(sent_if_small(known, SENT_LABELS), "id")
     texts = texts.withColumn("words", F.split(F.lower("text"), "\\s+"))
     family = F.coalesce(F.array_min(neighbours("words", 1, lambda a, b: F.xxhash64(a, b))), F.xxhash64("text"))
-    texts = texts.withColumn("family", family).dropDuplicates(["family", "toxic"])
+    texts = texts.groupBy(family.alias("family"), "toxic").agg(F.min_by("text", "id").alias("text"))
     counts = texts.select("text", "toxic").mapInArrow(_counts, "feature string, toxic bigint, clean bigint")
-    counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count("*").alias("parts"))
-    rows = counts.where("feature like '3%' or feature = 'documents' or (toxic >= 3 and toxic > clean / 4)").collect()
+    counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    is_triple, is_total = F.col("feature").startswith("3"), F.col("feature") == "documents"
+    tried = written(counts.where(is_triple | is_total | ((F.col("toxic") >= 3) & (F.col("toxic") > F.col("clean") / 4))))
 
-    triples = {r.feature[1:]: r.toxic for r in rows if r.feature[0] == "3"}
-    n1, n0 = next(((r.toxic, r.clean) for r in rows if r.feature == "documents"), (0, 0))
+    triples = {r.feature[1:]: r.toxic for r in tried.where(is_triple).collect()}
+    n1, n0 = next(((r.toxic, r.clean) for r in tried.where(is_total).collect()), (0, 0))
     share = (n1 + 0.5) / (n1 + n0 + 1)
-    weights, chance = {}, math.log(10 * len(rows) + 1)  # what the luckiest of so many features may reach
-    for r in rows:
-        if r.feature[0] == "3" or r.feature == "documents":
-            continue
-        n, p = r.toxic + r.clean, r.toxic / (r.toxic + r.clean)
-        surprise = r.toxic * math.log(p / share) + (r.clean * math.log((1 - p) / (1 - share)) if r.clean else 0)
-        if p >= PURE and surprise > chance:
-            weights[r.feature] = math.log((r.toxic + 0.5) / (n1 + 1)) - math.log((r.clean + 0.5) / (n0 + 1))
+    chance = math.log(10 * tried.count() + 1)  # what the luckiest of so many features may reach
+    p = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    surprise = F.col("toxic") * F.log(p / share) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - p) / (1 - share))).otherwise(0.0)
+    evidence = tried.where(~is_triple & ~is_total & (p >= PURE) & (surprise > chance)).collect()
+    weights = {r.feature: math.log((r.toxic + 0.5) / (n1 + 1)) - math.log((r.clean + 0.5) / (n0 + 1)) for r in evidence}
     return Model(weights, math.log(share / (1 - share)), triples)
 
 
