@@ -27,7 +27,7 @@ def tokenizer_path(name: str) -> str:
 
 
 def held_out(id_col: str = "doc_id"):
-    """A third of all ids, whose labels no model learns from."""
+    """A third of all ids, whose labels the models here don't learn from, so that their scores can be measured by them."""
     return F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(3)) == 1
 
 

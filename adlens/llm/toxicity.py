@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -62,7 +62,7 @@ class Model:
 
     weights: dict[str, float]
     prior: float
-    triples: dict[str, int]
+    triples: dict[str, float]
     logs: dict[str, float] = field(default_factory=dict, repr=False)
 
     @cached_property
@@ -139,50 +139,61 @@ class Model:
         return 1 / (1 + math.exp(-min(30.0, self.prior + evidence)))
 
 
-def _packed(found: dict[int, Counter], words: Counter) -> pa.RecordBatch:
+def _packed(found: dict[int, tuple[Counter, Counter, Counter]]) -> pa.RecordBatch:
+    clean, toxic, words = votes = found[1]
+    for copies, counts in found.items():
+        if copies > 1:
+            for total, some in zip(votes, counts):
+                for key, n in some.items():
+                    total[key] += n / copies
     triples = Counter()
     for word, n in words.items():
         padded = common(f"^^{word}$")
         for i in range(len(padded) - 2):
             triples["3" + padded[i : i + 3]] += n
-    keys = list(found[0].keys() | found[1].keys())
+    keys = list(clean.keys() | toxic.keys())
     names = pa.array(keys + list(triples), pa.string())
-    toxic = pa.array([found[1][k] for k in keys] + list(triples.values()), pa.int64())
-    clean = pa.array([found[0][k] for k in keys] + [0] * len(triples), pa.int64())
-    return pa.RecordBatch.from_arrays([names, toxic, clean], ["feature", "toxic", "clean"])
+    of_toxic = pa.array([toxic[k] for k in keys] + list(triples.values()), pa.float64())
+    of_clean = pa.array([clean[k] for k in keys] + [0] * len(triples), pa.float64())
+    return pa.RecordBatch.from_arrays([names, of_toxic, of_clean], ["feature", "toxic", "clean"])
 
 
 def _counts(batches):
-    """Documents with each feature by label, and letter triples, of a table of ``text`` and ``toxic``; features may come in parts."""
+    """Votes of documents for each feature by label, and letter triples, of a table of ``text``, ``toxic`` and ``copies``; features may come in parts."""
     table = WordTable(lambda words: list(map(features, words)))
-    found, seen = {0: Counter(), 1: Counter()}, Counter()
+    found = defaultdict(lambda: (Counter(), Counter(), Counter()))  # by copies: clean, toxic, words
     for batch in batches:
-        for text, toxic in zip(strings(batch.column(0)), batch.column(1).to_pylist()):
+        for text, toxic, copies in zip(strings(batch.column(0)), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
             words = set(LETTERS.findall((text or "").lower()))
             table.learn([words])
-            found[toxic].update(set(chain.from_iterable(map(table.__getitem__, words))))
-            found[toxic]["documents"] += 1
-            seen.update(words)
-            if len(found[0]) + len(found[1]) > HELD:
-                yield _packed(found, seen)
-                found, seen = {0: Counter(), 1: Counter()}, Counter()
-    yield _packed(found, seen)
+            own = found[copies]
+            own[toxic].update(set(chain.from_iterable(map(table.__getitem__, words))))
+            own[toxic]["documents"] += 1
+            own[2].update(words)
+            if sum(len(clean) + len(toxic) for clean, toxic, _ in found.values()) > HELD:
+                yield _packed(found)
+                found.clear()
+    yield _packed(found)
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic") -> Model:
     """Learn from all labelled documents.
 
-    Near copies tend to share the smallest hash of their word pairs, and count once for each such hash, so
-    that a copied text doesn't make its chance words look toxic.  Rows without a label are left out.  Only letter
-    triples and features that are evidence reach the driver.
+    Every document's words count.  Near copies tend to share the smallest hash of five words in a row; those
+    that do share one vote in equal parts, so that a copied text doesn't make its chance words look toxic.  Rows
+    without a label are left out.  Only letter triples and features that are evidence reach the driver.
     """
     known = written(labels.where(F.col(toxic_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(toxic_col).cast("int").alias("toxic")))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(sent_if_small(known, SENT_LABELS), "id")
-    texts = texts.withColumn("words", F.split(F.lower("text"), "\\s+"))
-    family = F.coalesce(F.array_min(neighbours("words", 1, lambda a, b: F.xxhash64(a, b))), F.xxhash64("text"))
-    texts = texts.groupBy(family.alias("family"), "toxic").agg(F.min_by("text", "id").alias("text"))
-    counts = texts.select("text", "toxic").mapInArrow(_counts, "feature string, toxic bigint, clean bigint")
-    counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    texts = texts.withColumn("words", F.split(F.lower("text"), "\\s+")).withColumn("pairs", neighbours("words", 1, F.xxhash64))
+    texts = texts.withColumn("fours", neighbours("pairs", 2, F.xxhash64))
+    family = F.coalesce(F.array_min(neighbours("fours", 1, F.xxhash64)), F.xxhash64("words"))  # of five words each
+    texts = written(texts.select("text", "toxic", family.alias("family")))
+    copied = written(texts.groupBy("family", "toxic").agg(F.count("*").alias("copies")).where("copies > 1"))
+    texts = texts.join(sent_if_small(copied, SENT_LABELS), ["family", "toxic"], "left").select("text", "toxic", F.coalesce("copies", F.lit(1)).alias("copies"))
+    counts = texts.mapInArrow(_counts, "feature string, toxic double, clean double")
+    votes = lambda label: F.round(F.sum(label), 6).alias(label)  # three thirds are one in any order
+    counts = counts.groupBy("feature").agg(votes("toxic"), votes("clean"))
     is_triple, is_total = F.col("feature").startswith("3"), F.col("feature") == "documents"
     tried = written(counts.where(is_triple | is_total | ((F.col("toxic") >= 3) & (F.col("toxic") > F.col("clean") / 4))))
 
