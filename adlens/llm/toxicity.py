@@ -14,8 +14,8 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,9 @@ DISGUISED = re.compile(rf"(?:[^\W\d_]|[{SIGNS}._*-])+")
 #: Digests and identifiers, which hide no words.
 HEXADECIMAL = re.compile("[0-9a-f-]{32,}")
 SIGN_IN_WORD = re.compile(rf"[^\W\d_][{SIGNS}._*-]+[^\W\d_]|(?<![{SIGNS}\w])[{SIGNS}][^\W\d_]|([^\W\d_])\1\1")
+THRICE = re.compile(r"(.)\1\1")
+#: Two single letters or digits between separators, which every match of :data:`SPACED` holds and few texts do.
+APART = re.compile(r"[ ._*-][^\W_][ ._*-]+[^\W_][ ._*-]")
 SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ ._*-]+[^\W_](?![^\W_])){3,}")
 #: Log-probabilities of the channel: a letter written as a sign, a letter written again, a stray sign.
 AS_SIGN, AGAIN, STRAY = -1.0, -3.0, -7.0
@@ -48,7 +51,7 @@ PURE = 0.9
 
 def features(word: str) -> list[str]:
     """A word with its end, and its stems."""
-    return [word + "$", *(word[:n] for n in STEMS if len(word) >= n)]
+    return [word + "$", *[word[:n] for n in STEMS if len(word) >= n]]
 
 
 def common(letters: str) -> str:
@@ -83,6 +86,11 @@ class Model:
     def total(self) -> int:
         return sum(self.singles.values()) + 1
 
+    @cached_property
+    def openings(self) -> set[str]:
+        """The first letters of all weighted features; a word that opens otherwise has none of them."""
+        return {f.removesuffix("$")[: STEMS[0]] for f in self.weights}
+
     def log_p(self, before: str, letter: str) -> float:
         """How likely a letter follows two others, smoothed towards its own frequency."""
         found = self.logs.get(before + letter)
@@ -123,12 +131,18 @@ class Model:
         return "".join(reversed(letters))
 
     def weigh_word(self, word: str) -> float:
+        if word[: STEMS[0]] not in self.openings:
+            return 0.0
         return max((self.weights.get(f, 0.0) for f in features(word)), default=0.0)
 
     def weigh(self, chunks: list[str]) -> list[float]:
         """The strongest evidence in each chunk between spaces, as written or restored."""
         out = []
         for chunk in chunks:
+            word = chunk.rstrip(".,")
+            if word.isalpha() and not THRICE.search(word):  # nothing is disguised in a plain word
+                out.append(self.weigh_word(word))
+                continue
             words = LETTERS.findall(chunk)
             if SIGN_IN_WORD.search(chunk):
                 words += (self.restore(w) for w in DISGUISED.findall(chunk) if LETTERS.search(w) and not HEXADECIMAL.fullmatch(w))
@@ -139,41 +153,39 @@ class Model:
         return 1 / (1 + math.exp(-min(30.0, self.prior + evidence)))
 
 
-def _packed(found: dict[int, tuple[Counter, Counter, Counter]]) -> pa.RecordBatch:
-    clean, toxic, words = votes = found[1]
-    for copies, counts in found.items():
-        if copies > 1:
-            for total, some in zip(votes, counts):
-                for key, n in some.items():
-                    total[key] += n / copies
+def _packed(ids: dict[str, int], votes: np.ndarray) -> pa.RecordBatch:
+    """Rows of the features with their votes, and of the letter triples of all whole words."""
+    clean, toxic = votes[:, : len(ids)]
     triples = Counter()
-    for word, n in words.items():
-        padded = common(f"^^{word}$")
-        for i in range(len(padded) - 2):
-            triples["3" + padded[i : i + 3]] += n
-    keys = list(clean.keys() | toxic.keys())
-    names = pa.array(keys + list(triples), pa.string())
-    of_toxic = pa.array([toxic[k] for k in keys] + list(triples.values()), pa.float64())
-    of_clean = pa.array([clean[k] for k in keys] + [0] * len(triples), pa.float64())
+    for feature, n in zip(ids, (clean + toxic).tolist()):
+        if feature[-1] == "$":
+            padded = common("^^" + feature)
+            for i in range(len(padded) - 2):
+                triples[padded[i : i + 3]] += n
+    names = pa.array([*ids, *("3" + t for t in triples)], pa.string())
+    of_toxic = pa.array(np.concatenate([toxic, np.fromiter(triples.values(), float)]))
+    of_clean = pa.array(np.concatenate([clean, np.zeros(len(triples))]))
     return pa.RecordBatch.from_arrays([names, of_toxic, of_clean], ["feature", "toxic", "clean"])
 
 
 def _counts(batches):
     """Votes of documents for each feature by label, and letter triples, of a table of ``text``, ``toxic`` and ``copies``; features may come in parts."""
-    table = WordTable(lambda words: list(map(features, words)))
-    found = defaultdict(lambda: (Counter(), Counter(), Counter()))  # by copies: clean, toxic, words
+    ids, documents = {"documents": 0}, np.zeros(1, np.int32)  # a feature's column in the votes
+    table = WordTable(lambda words: [np.array([ids.setdefault(f, len(ids)) for f in features(w)], np.int32) for w in words])
+    votes = np.zeros((2, 0))
     for batch in batches:
         for text, toxic, copies in zip(strings(batch.column(0)), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
             words = set(LETTERS.findall((text or "").lower()))
             table.learn([words])
-            own = found[copies]
-            own[toxic].update(set(chain.from_iterable(map(table.__getitem__, words))))
-            own[toxic]["documents"] += 1
-            own[2].update(words)
-            if sum(len(clean) + len(toxic) for clean, toxic, _ in found.values()) > HELD:
-                yield _packed(found)
-                found.clear()
-    yield _packed(found)
+            if len(ids) > votes.shape[1]:
+                votes = np.pad(votes, ((0, 0), (0, len(ids))))
+            own = np.concatenate([documents, *map(table.__getitem__, words)])
+            votes[toxic][own] += 1 / copies  # once for each feature, however often it is in ``own``
+            if len(ids) > HELD:
+                yield _packed(ids, votes)
+                ids.clear(), table.clear(), votes.fill(0)
+                ids["documents"] = 0
+    yield _packed(ids, votes)
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic") -> Model:
@@ -212,11 +224,12 @@ def _scores(tool: Model, table: WordTable, texts: Iterable[str | None]) -> list[
     out = []
     for some in slices(texts):
         lowered = [t.lower() for t in some]
-        words = [t.split() for t in lowered]
+        words = [set(t.split()) for t in lowered]
         table.learn(words)
         for text, own in zip(lowered, words):
-            evidence = sum(map(table.__getitem__, set(own)))
-            evidence += sum(tool.weigh_word(tool.restore(m)) for m in SPACED.findall(text))
+            evidence = sum(map(table.__getitem__, own))
+            if APART.search(text):
+                evidence += sum(tool.weigh_word(tool.restore(m)) for m in SPACED.findall(text))
             out.append(tool.score(evidence))
     return out
 
