op4_toxicity: look up only words that may bear evidence

Symptom: Scoring took most of the query's CPU, nearly all of it in Python.
Evidence: A profile showed a Python string, a set entry and a lookup for every word, though most are plain words that open like no toxic word.
Fix: Arrow splits the texts and picks disguised words and those that open like a toxic one; only these are weighed in Python. Scores stay the same, also in the pipeline, which shares this code.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 818 -> 443 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 35 -> 12 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 7446 -> 2688 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 13.77 -> 13.77 GB, longest task 157 -> 57 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 422 -> 275 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -14,9 +14,11 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import cached_property
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +35,8 @@ DISGUISED = re.compile(rf"(?:[^\W\d_]|[{SIGNS}._*-])+")
 HEXADECIMAL = re.compile("[0-9a-f-]{32,}")
 SIGN_IN_WORD = re.compile(rf"[^\W\d_][{SIGNS}._*-]+[^\W\d_]|(?<![{SIGNS}\w])[{SIGNS}][^\W\d_]|([^\W\d_])\1\1")
 THRICE = re.compile(r"(.)\1\1")
-#: Two single letters or digits between separators, which every match of :data:`SPACED` holds and few texts do.
-APART = re.compile(r"[ ._*-][^\W_][ ._*-]+[^\W_][ ._*-]")
+#: Two single characters between separators, which every match of :data:`SPACED` holds and few texts do; for Arrow.
+APART = "[ ._*-][^ ._*-][ ._*-]+[^ ._*-][ ._*-]"
 SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ ._*-]+[^\W_](?![^\W_])){3,}")
 #: Log-probabilities of the channel: a letter written as a sign, a letter written again, a stray sign.
 AS_SIGN, AGAIN, STRAY = -1.0, -3.0, -7.0
@@ -91,6 +93,12 @@ class Model:
         """The first letters of all weighted features; a word that opens otherwise has none of them."""
         return {f.removesuffix("$")[: STEMS[0]] for f in self.weights}
 
+    @cached_property
+    def unusual(self) -> str:
+        """Arrow's pattern for words that may be disguised: with signs other than known letters, or a letter thrice in a row."""
+        known = sorted({*ascii_lowercase, *filter(str.isalpha, self.singles)})
+        return "|".join([f"[^{''.join(known)}]", *(letter * 3 for letter in known)])
+
     def log_p(self, before: str, letter: str) -> float:
         """How likely a letter follows two others, smoothed towards its own frequency."""
         found = self.logs.get(before + letter)
@@ -149,6 +157,17 @@ class Model:
             out.append(max(map(self.weigh_word, words), default=0.0))
         return out
 
+    def suspects(self, texts: list[str]) -> list[set[str]]:
+        """The different chunks between spaces of each text, without plain words that open like no feature and so weigh nothing."""
+        chunks = pc.utf8_split_whitespace(pa.array(texts, pa.string()))
+        words = pc.utf8_rtrim(chunks.flatten(), ".,")
+        opens = pc.is_in(pc.utf8_slice_codeunits(words, 0, STEMS[0]), pa.array(self.openings, pa.string()))
+        kept = pc.or_(opens, pc.match_substring_regex(words, self.unusual))
+        found = [set() for _ in texts]
+        for text, chunk in zip(pc.list_parent_indices(chunks).filter(kept).to_numpy(), chunks.flatten().filter(kept).to_numpy(zero_copy_only=False)):
+            found[text].add(chunk)
+        return found
+
     def score(self, evidence: float) -> float:
         return 1 / (1 + math.exp(-min(30.0, self.prior + evidence)))
 
@@ -224,11 +243,11 @@ def _scores(tool: Model, table: WordTable, texts: Iterable[str | None]) -> list[
     out = []
     for some in slices(texts):
         lowered = [t.lower() for t in some]
-        words = [set(t.split()) for t in lowered]
+        words = tool.suspects(lowered)
         table.learn(words)
-        for text, own in zip(lowered, words):
+        for text, own, apart in zip(lowered, words, pc.match_substring_regex(pa.array(lowered, pa.string()), APART).to_pylist()):
             evidence = sum(map(table.__getitem__, own))
-            if APART.search(text):
+            if apart:
                 evidence += sum(tool.weigh_word(tool.restore(m)) for m in SPACED.findall(text))
             out.append(tool.score(evidence))
     return out

@@ -130,3 +130,22 @@ def test_disguised_words_in_long_chunks_are_read():
     assert model.weigh(chunks) == [9.0, 9.0, 0.0, 0.0]
     model.weigh(["a1" * 100_000])
     assert time.monotonic() - start < 30
+
+
+def test_words_that_are_passed_over_weigh_nothing():
+    # "snarfle" and "straße" are made to stand for toxic words; the texts are random
+    triples = {f"^^{word}$"[i : i + 3]: 50 for word in ("snarfle", "hello", "straße", "да") for i in range(len(word) + 1)}
+    model = toxicity.Model({"snarfle$": 9.0, "stra": 5.0, "да$": 2.0}, -1.0, triples)
+    assert model.suspects(["a plain hello, hello.", "", "Snarfle snarfle., sn4rfle helllo (snarfle) snar"]) == [set(), set(), {"snarfle.,", "sn4rfle", "helllo", "(snarfle)", "snar"} | {"Snarfle"}]
+    rng = random.Random(7)
+    parts = ["snarfle", "snarrrfle", "sn4rfl3", "s n a r f l e", "s.n.a.r.f.l.e", "straße", "STRASSE", "да", "ДА", "дда", "hello", "x", "½", "²", "漢字", "İ", "ſ", "é", "é", "-", ".", ",", "_", "!", "1", "\n", " ", " ", "\x1c", "\x00", "​", " ", " ", " "]
+    texts = [None, "", " ", *("".join(rng.choice(parts) for _ in range(rng.randint(1, 30))) for _ in range(5_000))]
+    want = []
+    for text in texts:
+        lowered = (text or "").lower()
+        spaced = [model.weigh_word(model.restore(m)) for m in toxicity.SPACED.findall(lowered)]
+        want.append(model.score(sum(model.weigh(list(set(lowered.split())))) + sum(spaced)))
+    assert toxicity._scores(model, toxicity.WordTable(model.weigh), texts) == pytest.approx(want, abs=1e-12)
+    assert len(set(want)) > 10
+    empty = toxicity.Model({}, 0.0, {})
+    assert toxicity._scores(empty, toxicity.WordTable(empty.weigh), ["hello sn4rfle", None]) == [0.5, 0.5]
