op4_toxicity: count features of labelled texts by column

Symptom: Learning from labelled texts was the second largest part of the query's CPU, and it failed when no document had a label.
Evidence: A profile showed a small array and several dictionary entries for every word of every text; a task without rows sent columns of unequal length.
Fix: Words and their stems are cut, numbered and counted in Arrow and numpy columns for some texts at a time, and added up for the task. The counts are the same; a task without rows sends nothing.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 818 -> 443 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 35 -> 12 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 7446 -> 2688 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 13.77 -> 13.77 GB, longest task 157 -> 57 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 422 -> 275 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 from string import ascii_lowercase
@@ -30,6 +30,8 @@ from adlens.llm.text_slices import WordTable, slices, strings
 READINGS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e"}
 SIGNS = "".join(map(re.escape, READINGS))
 LETTERS = re.compile(r"[^\W\d_]+")
+#: What lies between matches of :data:`LETTERS`; for Arrow.
+NO_LETTERS = r"[^\pL\p{Nl}\p{No}]+"
 DISGUISED = re.compile(rf"(?:[^\W\d_]|[{SIGNS}._*-])+")
 #: Digests and identifiers, which hide no words.
 HEXADECIMAL = re.compile("[0-9a-f-]{32,}")
@@ -172,39 +174,65 @@ class Model:
         return 1 / (1 + math.exp(-min(30.0, self.prior + evidence)))
 
 
-def _packed(ids: dict[str, int], votes: np.ndarray) -> pa.RecordBatch:
-    """Rows of the features with their votes, and of the letter triples of all whole words."""
-    clean, toxic = votes[:, : len(ids)]
-    triples = Counter()
-    for feature, n in zip(ids, (clean + toxic).tolist()):
-        if feature[-1] == "$":
+def _feature_columns(words: pa.Array) -> Iterator[pa.Array]:
+    """The :func:`features` of many words, one column for each kind and null where a word has none of it."""
+    length, none = pc.utf8_length(words), pa.scalar(None, pa.string())
+    yield pc.if_else(pc.greater(length, 0), pc.binary_join_element_wise(words, "$", ""), none)
+    for n in STEMS:
+        yield pc.if_else(pc.greater_equal(length, n), pc.utf8_slice_codeunits(words, 0, n), none)
+
+
+def _votes(texts: list[str], shares: np.ndarray) -> pa.Table:
+    """The votes of some texts for each feature; ``shares`` has what each text adds to toxic and to clean."""
+    pieces = pc.split_pattern_regex(pa.array([t.lower() for t in texts], pa.string()), NO_LETTERS)
+    words = pieces.flatten().dictionary_encode()
+    text, word = np.divmod(np.unique(pc.list_parent_indices(pieces).to_numpy() * len(words.dictionary) + words.indices.to_numpy()), len(words.dictionary))
+    names, sums = [pa.array(["documents"])], [shares.sum(axis=0, keepdims=True)]
+    for column in _feature_columns(words.dictionary):
+        coded = column.dictionary_encode()
+        feature, count = coded.indices.fill_null(-1).to_numpy()[word], len(coded.dictionary)
+        has = feature >= 0
+        if has.any():
+            voter, feature = np.divmod(np.unique(text[has] * count + feature[has]), count)  # a text votes once for each feature
+            names.append(coded.dictionary)
+            sums.append(np.stack([np.bincount(feature, share[voter], count) for share in shares.T], axis=1))
+    toxic, clean = np.concatenate(sums).T
+    return pa.table({"feature": pa.concat_arrays(names), "toxic": toxic, "clean": clean})
+
+
+def _added_up(parts: list[pa.Table]) -> pa.Table:
+    found = pa.concat_tables(parts).group_by("feature", use_threads=False).aggregate([("toxic", "sum"), ("clean", "sum")])
+    return found.select(["feature", "toxic_sum", "clean_sum"]).rename_columns(["feature", "toxic", "clean"])
+
+
+def _with_triples(votes: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The votes, and rows of the letter triples of all whole words."""
+    triples = defaultdict(float)
+    for batch in votes.to_batches(max_chunksize=10_000):
+        yield batch
+        whole = batch.filter(pc.ends_with(batch["feature"], "$"))
+        for feature, n in zip(whole["feature"].to_numpy(zero_copy_only=False), pc.add(whole["toxic"], whole["clean"]).to_numpy()):
             padded = common("^^" + feature)
             for i in range(len(padded) - 2):
                 triples[padded[i : i + 3]] += n
-    names = pa.array([*ids, *("3" + t for t in triples)], pa.string())
-    of_toxic = pa.array(np.concatenate([toxic, np.fromiter(triples.values(), float)]))
-    of_clean = pa.array(np.concatenate([clean, np.zeros(len(triples))]))
-    return pa.RecordBatch.from_arrays([names, of_toxic, of_clean], ["feature", "toxic", "clean"])
+    yield pa.RecordBatch.from_pydict({"feature": pa.array(["3" + t for t in triples], pa.string()), "toxic": pa.array(triples.values(), pa.float64()), "clean": np.zeros(len(triples))})
 
 
 def _counts(batches):
     """Votes of documents for each feature by label, and letter triples, of a table of ``text``, ``toxic`` and ``copies``; features may come in parts."""
-    ids, documents = {"documents": 0}, np.zeros(1, np.int32)  # a feature's column in the votes
-    table = WordTable(lambda words: [np.array([ids.setdefault(f, len(ids)) for f in features(w)], np.int32) for w in words])
-    votes = np.zeros((2, 0))
+    parts = []
     for batch in batches:
-        for text, toxic, copies in zip(strings(batch.column(0)), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            words = set(LETTERS.findall((text or "").lower()))
-            table.learn([words])
-            if len(ids) > votes.shape[1]:
-                votes = np.pad(votes, ((0, 0), (0, len(ids))))
-            own = np.concatenate([documents, *map(table.__getitem__, words)])
-            votes[toxic][own] += 1 / copies  # once for each feature, however often it is in ``own``
-            if len(ids) > HELD:
-                yield _packed(ids, votes)
-                ids.clear(), table.clear(), votes.fill(0)
-                ids["documents"] = 0
-    yield _packed(ids, votes)
+        toxic, at = batch.column(1).to_numpy(), 0
+        shares = np.stack([toxic, 1 - toxic], axis=1) / batch.column(2).to_numpy()[:, None]
+        for some in slices(strings(batch.column(0))):
+            parts.append(_votes(some, shares[at : at + len(some)]))
+            at += len(some)
+            if sum(map(len, parts[1:])) > HELD // 2:
+                parts = [_added_up(parts)]
+                if len(parts[0]) > HELD:
+                    yield from _with_triples(parts.pop())
+    if parts:
+        yield from _with_triples(_added_up(parts))
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic") -> Model:

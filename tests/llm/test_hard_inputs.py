@@ -6,6 +6,7 @@ import random
 import re
 import time
 
+import pyarrow as pa
 import pytest
 
 from adlens.llm import contamination, html_text, personal_data, toxicity, web_archive
@@ -149,3 +150,31 @@ def test_words_that_are_passed_over_weigh_nothing():
     assert len(set(want)) > 10
     empty = toxicity.Model({}, 0.0, {})
     assert toxicity._scores(empty, toxicity.WordTable(empty.weigh), ["hello sn4rfle", None]) == [0.5, 0.5]
+
+
+@pytest.mark.parametrize("held", [5, toxicity.HELD])
+def test_votes_equal_a_plain_count(monkeypatch, held):
+    monkeypatch.setattr(toxicity, "HELD", held)
+    rng = random.Random(9)
+    parts = ["calm", "calmly", "calmest", "CALM", "straße", "да", "漢字", "İx", "½", "²", "é", "3", "_", "-", "\n", "\x00", " ", " ", " "]
+    texts = [None, "", "12 - 3", *("".join(rng.choice(parts) for _ in range(rng.randint(1, 20))) for _ in range(300))]
+    rows = [(text, rng.randint(0, 1), rng.choice([1, 2, 4])) for text in texts]
+    want = {}
+    for text, toxic, copies in rows:
+        words = set(toxicity.LETTERS.findall((text or "").lower()))
+        for feature in {"documents"}.union(*map(toxicity.features, words)):
+            votes = want.setdefault(feature, [0.0, 0.0])
+            votes[1 - toxic] += 1 / copies
+    for feature in [f for f in want if f.endswith("$")]:
+        padded = toxicity.common("^^" + feature)
+        for i in range(len(padded) - 2):
+            want.setdefault("3" + padded[i : i + 3], [0.0, 0.0])[0] += sum(want[feature])
+    schema = pa.schema({"text": pa.string(), "toxic": pa.int32(), "copies": pa.int64()})
+    batches = [pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*some), schema)], schema=schema) for some in (rows[:100], rows[100:])]
+    found = {}
+    for batch in toxicity._counts([batches[0], batches[0].slice(0, 0), batches[1]]):
+        for row in batch.to_pylist():
+            votes = found.setdefault(row["feature"], [0.0, 0.0])
+            votes[0], votes[1] = votes[0] + row["toxic"], votes[1] + row["clean"]
+    assert found == want
+    assert list(toxicity._counts([])) == list(toxicity._counts([batches[0].slice(0, 0)])) == []
