op1_exact_top_k: measure pivot distances where vectors are compared

Symptom: The search for nearest vectors took much Python time and shuffled twice the size of its input.
Evidence: All vectors went through Python twice before the search, only to add their distances to the pivots, which doubled each shuffled row. The search then sorted and joined small arrays for every 128 candidates.
Fix: Each block measures its own distances after the shuffle. The candidates with the highest bounds are evaluated first, and then all those whose bound still reaches the best products, at once. Both counts of rows come from one scan.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 168 -> 170 s, shuffle 0.08 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3311 -> 1632 s, shuffle 5.63 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.02 GB, longest task 42 -> 66 s, peak JVM execution memory of a task 213 -> 348 MB; with hot keys, at 0.6 GB of input CPU 169 -> 141 s, shuffle 0.06 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 101 -> 102 MB.

@@ -1,9 +1,9 @@
 """Exact nearest vectors by inner product, with a table of distances to pivots.
 
 For a pivot p, the distance of q and v is at least |d(q, p) - d(v, p)|, and the greatest of
-these over many pivots bounds the inner product of q and v from above.  Candidates are
-evaluated in the order of their bounds, until the next bound is below the k-th best product found; no
-other candidate can then enter the result.
+these over many pivots bounds the inner product of q and v from above.  The candidates with the
+highest bounds are evaluated first.  Of the others, only those whose bound reaches the k-th best product found
+so far can enter the result and are evaluated.
 
 Queries and candidates meet in blocks of bounded size, so neither side is ever whole in a task.
 """
@@ -30,24 +30,23 @@ def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def best(query: np.ndarray, own_id, to_pivots: np.ndarray, ids: np.ndarray, vectors: np.ndarray, table: np.ndarray, norms: np.ndarray, k: int):
-    """Ids and products of the k best candidates; the smaller id wins a tie."""
+    """Ids and products of the k best candidates; the smaller id wins a tie.  ``table`` has a row for each pivot."""
     length = np.sqrt(float(query @ query))
     bound = length * norms
-    if table.shape[1]:
-        apart = np.abs(table - to_pivots).max(axis=1)
+    if len(table):
+        apart = np.abs(table - to_pivots[:, None]).max(axis=0)
         bound = np.minimum(bound, (length**2 + norms**2 - apart**2) / 2)
     bound = bound + 1 + 1e-9 * (length**2 + norms**2)  # more than rounding can take off
-    order = np.argsort(-bound)
-    order = order[ids[order] != own_id]
-    top_ids, top = ids[:0], np.zeros(0, np.int64)
-    for at in range(0, len(order), STEP):
-        if len(top) == k and bound[order[at]] < top[-1]:
-            break
-        some = order[at : at + STEP]
-        top_ids, top = np.concatenate([top_ids, ids[some]]), np.concatenate([top, vectors[some] @ query])
-        kept = np.lexsort((top_ids, -top))[:k]
-        top_ids, top = top_ids[kept], top[kept]
-    return top_ids, top
+    left, first = np.flatnonzero(ids != own_id), max(STEP, k)
+    if len(left) > first:
+        promising = left[np.argpartition(bound[left], -first)[-first:]]
+        left = left[bound[left] >= np.partition(vectors[promising] @ query, -k)[-k]]
+    products = vectors[left] @ query
+    if len(left) > k:
+        high = products >= np.partition(products, -k)[-k]
+        left, products = left[high], products[high]
+    kept = np.lexsort((ids[left], -products))[:k]
+    return ids[left[kept]], products[kept].astype(np.int64)
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 1024) -> DataFrame:
@@ -65,22 +64,11 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()  # the pivots
     pivots = {d: np.array([r.v for r in sample if r.dims == d], np.int64).reshape(-1, d) for d in {r.dims for r in sample}}
 
-    def measure(batches):
-        for batch in batches:
-            column, lengths = batch.column(1), batch.column(2).to_numpy()
-            out = [None] * len(batch)
-            for dims in set(lengths.tolist()):
-                at = np.flatnonzero(lengths == dims)
-                for i, row in zip(at, distances(_matrix(column.take(pa.array(at)), dims), pivots.get(dims, np.zeros((0, dims))))):
-                    out[i] = row
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.list_(pa.float64()))], ["id", "v", "dims", "far"])
-
-    table = rows.mapInArrow(measure, "id bigint, v array<bigint>, dims int, far array<double>")
-    n, queries = rows.count(), rows.where(is_query).count()
+    n, queries = rows.agg(F.count("*"), F.count_if(is_query)).first()
     blocks, query_blocks = -(-n // BLOCK) or 1, -(-queries // QUERY_BLOCK) or 1
     in_all = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    candidates = table.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn("query_block", in_all(query_blocks))
-    asked = table.where(is_query).withColumn("query_block", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int")).withColumn("block", in_all(blocks))
+    candidates = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).withColumn("query_block", in_all(query_blocks))
+    asked = rows.where(is_query).withColumn("query_block", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int")).withColumn("block", in_all(blocks))
 
     def search(asked: pa.Table, there: pa.Table) -> pa.Table:
         found = ([], [], [])
@@ -88,9 +76,11 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str
             dims = asked.column("dims")[0].as_py()
             ids, own = there.column("id").to_numpy(), asked.column("id").to_numpy()
             v, q = _matrix(there.column("v"), dims), _matrix(asked.column("v"), dims)
-            width = len(pivots.get(dims, ()))
-            far, to_pivots = _matrix(there.column("far"), width, float), _matrix(asked.column("far"), width, float)
+            own_pivots = pivots.get(dims, np.zeros((0, dims)))
+            far, to_pivots = np.ascontiguousarray(distances(v, own_pivots).T), distances(q, own_pivots)
             norms = np.linalg.norm(v.astype(float), axis=1)
+            if norms.max() * np.linalg.norm(q.astype(float), axis=1).max() < 2**53:  # then floats hold all products exactly and are faster
+                v, q = v.astype(float), q.astype(float)
             for i in range(len(q)):
                 top_ids, top = best(q[i], own[i], to_pivots[i], ids, v, far, norms, k)
                 found[0].append(np.full(len(top), own[i])), found[1].append(top_ids), found[2].append(top)

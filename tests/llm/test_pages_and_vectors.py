@@ -61,3 +61,23 @@ def test_top_products_equal_a_full_scan(spark):
         want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(scores)]
     assert got == sorted(want)
     assert vector_search.top_products(df.limit(0), vector_search.F.col("id") > 0).count() == 0
+
+
+def test_top_products_of_repeated_ids_and_large_components(spark):
+    vectors = [[math.sin(i * k) * (1e6 if i % 3 else 1.0) for k in range(1, 7)] for i in range(400)]  # some products are beyond 2**53
+    rows = [(i % 390, v) for i, v in enumerate(vectors)] + [(None, vectors[0])]
+    found = vector_search.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), vector_search.F.col("id") % 100 == 5, k=3)
+    whole = [(i % 390, [math.floor(1024 * x) for x in v]) for i, v in enumerate(vectors)]
+    want = []
+    for query in range(5, 390, 100):
+        own = [v for i, v in whole if i == query]
+        scores = sorted((-sum(a * b for a, b in zip(q, v)), i) for q in own for i, v in whole if i != query)[:3]
+        want += [(query, k + 1, i, -s) for k, (s, i) in enumerate(scores)]
+    assert max(r[3] for r in want) > 2**53
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
+def test_vectors_pass_through_python_once(spark):
+    df = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "vec_id long, embedding array<float>")
+    plan = vector_search.top_products(df, vector_search.F.col("id") == 3)._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "MapInArrow" not in plan
