@@ -125,3 +125,16 @@ def test_portfolios_conflicting_budgets(feed):
         ("P1", "meta", 3.0), ("P2", "meta", None), ("P3", "meta", None), ("P4", "snap", None),
     ]
     assert rows(loaded.quarantine, "portfolio_id", "rule") == [("P2", "duplicate_key"), ("P2", "duplicate_key")]
+
+
+def test_whole_orders_equal_those_taken_by_column(feed):
+    raw = feed("fact_orders", [
+        order("O1"), order("O1", D("70.00"), None, T1), order("O1", D("60.00"), "google", None), order("O2", loaded=None),
+        order("O3", campaign=None), order("O3", campaign=None), order(None, channel=" Meta "), order(None, D("1.00"), loaded=T1),
+    ])
+    whole = L.latest_orders(raw, whole=True)
+    assert whole.schema == L.latest_orders(raw).schema
+    assert sorted(map(str, whole.collect())) == sorted(map(str, L.latest_orders(raw).collect()))
+    assert whole.filter("order_id = 'O1'").first().revenue == D("70.00")
+    plan = whole._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("max_by(") == 1  # so that loaded_at is shuffled once, not with every column
